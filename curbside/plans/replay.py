@@ -139,10 +139,11 @@ def _assignments(played: DataFrame) -> DataFrame:
 def _history(pings: DataFrame, played: DataFrame) -> DataFrame:
     """Fleet history: one row per cab position, with the rounds it was available.
 
-    A position (a cab's last ping of a round) is available from its round up
-    to, not including, ``until_batch``: the round it was taken in plus one, or
-    the round of the cab's next ping, whichever comes first.  The fleet after
-    round ``b`` is every position with ``batch_id <= b < until_batch``.
+    A position (a cab's last ping of a round) is in the fleet after every
+    round from its own up to, not including, ``until_batch``: the round it was
+    taken in, or the round of the cab's next ping, whichever comes first.  The
+    fleet after round ``b`` is every position with
+    ``batch_id <= b < until_batch``.
     """
     order = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
     per_round = (pings.groupBy("cab_id", "batch_id")
@@ -156,7 +157,7 @@ def _history(pings: DataFrame, played: DataFrame) -> DataFrame:
                      F.col("batch_id").alias("taken_batch")))
     return (per_round.withColumn("next_ping_batch", nxt)
             .join(takes, ["kafka_partition", "kafka_offset"], "left")
-            .withColumn("until_batch", F.least(F.col("taken_batch") + 1, F.col("next_ping_batch"))))
+            .withColumn("until_batch", F.least(F.col("taken_batch"), F.col("next_ping_batch"))))
 
 
 def fleet_after(history: DataFrame, batch_id=None) -> DataFrame:

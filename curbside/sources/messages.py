@@ -75,6 +75,21 @@ def typed_trip_columns(fields: Column, first: int) -> list[Column]:
     return out
 
 
+#: Rounds per hour; output tables are partitioned by the hour of their rounds.
+ROUNDS_PER_HOUR = 3600 // ROUND_SECONDS
+
+
+def round_hour(batch_id: Column) -> Column:
+    """Partition value of a round: the epoch hour it falls in.
+
+    Tables keyed by round are partitioned by this hour rather than by the
+    round itself: one folder per 2-second round would mean 43,200 folders a
+    day of tiny files, while Parquet min/max statistics on ``batch_id`` still
+    skip row groups inside an hour.
+    """
+    return F.floor(batch_id / F.lit(ROUNDS_PER_HOUR)).cast("bigint")
+
+
 def round_of(ts: Column) -> Column:
     """Dispatch round of a broker time: ``floor(epoch seconds / 2)``."""
     return epoch_bucket(ts, ROUND_SECONDS)
@@ -155,6 +170,12 @@ def decode_trip_messages(raw: DataFrame) -> DataFrame:
     return distinct_records(decoded, DECODED_COLUMNS)
 
 
+def decoded_with_values(raw: DataFrame) -> DataFrame:
+    """Distinct records, decoded, keeping the raw ``value`` for the quarantine."""
+    decoded = decode_records(raw.select(*RECORD_KEY, "kafka_ts", "value"))
+    return distinct_records(decoded, DECODED_COLUMNS[:-1] + ["value", "reject_reason"])
+
+
 def rejected_messages(raw: DataFrame) -> DataFrame:
     """Distinct records that decoding rejects, with their raw value."""
     decoded = decode_records(raw.select(*RECORD_KEY, "kafka_ts", "value"))
