@@ -12,17 +12,23 @@ every cab preferring earlier requests):
 
 A holder only ever moves to an earlier request, and at the fixed point every
 request holds exactly what the sequential pass would give it.  Each round is
-two aggregations over the candidate table and is checkpointed.
+two aggregations over the candidate table; rounds are cached and every few
+rounds checkpointed, so a lost executor never recomputes more than a few.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbside.functions.lineage import cut_lineage
 
 
+#: Proposal rounds between two checkpoints; rounds in between are cached.
+CHECKPOINT_EVERY = 4
+
+
 def assign_in_order(candidates: DataFrame, scope: list | None = None,
                     max_rounds: int = 10_000) -> DataFrame:
     """Serial-dictatorship assignment of ``candidates``.
@@ -39,12 +45,21 @@ def assign_in_order(candidates: DataFrame, scope: list | None = None,
     holders = cand.sparkSession.createDataFrame(
         [], cand.select(*scope, "cab_id", F.col("seq").alias("holder")).schema)
     last = None
-    for _ in range(max_rounds):
+    cached = []
+    for step in range(1, max_rounds + 1):
         free = (cand.join(holders, [*scope, "cab_id"], "left")
                 .where(F.col("holder").isNull() | (F.col("holder") >= F.col("seq"))))
         best = (free.groupBy(*scope, "seq").agg(F.min("rank").alias("rank")))
         proposals = best.join(cand, [*scope, "seq", "rank"])
-        new = cut_lineage(proposals.groupBy(*scope, "cab_id").agg(F.min("seq").alias("holder")))
+        new = proposals.groupBy(*scope, "cab_id").agg(F.min("seq").alias("holder"))
+        if step % CHECKPOINT_EVERY == 0:
+            new = cut_lineage(new)
+            for old in cached:
+                old.unpersist()
+            cached = []
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(new)
         signature = new.agg(F.count("*").alias("n"),
                             F.sum(F.pmod("holder", F.lit(1_000_000_007))).alias("s"),
                             F.bit_xor(F.xxhash64(*scope, "cab_id", "holder")).alias("h")).first()

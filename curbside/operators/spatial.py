@@ -27,6 +27,11 @@ from curbside.functions.lineage import cut_lineage
 #: Growth of the cell size from one level of the k-nearest join to the next.
 LEVEL_FACTOR = 4.0
 
+#: Probe-cab pairs the k-nearest join may spend on its last, whole-globe
+#: level.  When the probes still open times the cabs fit in this budget, the
+#: join goes straight to that level instead of widening step by step.
+GLOBAL_PAIR_BUDGET = 20_000_000
+
 
 def _cab_side(cabs: DataFrame, extra: list) -> DataFrame:
     x, y, z = ecef("lat", "lon")
@@ -104,9 +109,11 @@ def knn_join(probes: DataFrame, cabs: DataFrame, k: int, key: list,
     """
     cab_extra = cab_extra or []
     join_keys = join_keys or []
-    cab_side = _cab_side(cabs, cab_extra + join_keys)
+    cab_side = cut_lineage(_cab_side(cabs, cab_extra + join_keys))
+    n_cabs = cab_side.count()
     remaining = _probe_side(probes, key, join_keys + (probe_extra or []))
-    size = first_cell_m or start_cell_m(cabs, k)
+    size = first_cell_m or start_cell_m(cab_side.select(F.col("cab_lat").alias("lat"),
+                                                        F.col("cab_lon").alias("lon")), k)
     out = []
     by_probe = Window.partitionBy(*key)
     ordered = by_probe.orderBy("dist_mm", "cab_id")
@@ -130,9 +137,12 @@ def knn_join(probes: DataFrame, cabs: DataFrame, k: int, key: list,
             break
         done_keys = ranked.where("_done").select(*key).distinct()
         remaining = cut_lineage(remaining.join(done_keys, key, "left_anti"))
-        if remaining.isEmpty():
+        left = remaining.count()
+        if left == 0:
             break
         size = min(size * LEVEL_FACTOR, MAX_CHORD_M)
+        if left * n_cabs <= GLOBAL_PAIR_BUDGET:
+            size = MAX_CHORD_M
     result = out[0]
     for part in out[1:]:
         result = result.unionByName(part)
