@@ -109,7 +109,25 @@ _MAP = ("SELECT *, CASE WHEN regexp_full_match(trim(lat_text), " + _POINT + ") "
         "CASE WHEN regexp_full_match(trim(lon_text), " + _POINT + ") "
         "THEN TRY_CAST(trim(lon_text) AS DOUBLE) END AS plon FROM map_requests")
 
+NEARBY = (f"WITH probes AS (SELECT request_id, requested_at, plat, plon FROM ({_MAP}) WHERE route = 'nearby' "
+          f"AND plat BETWEEN -90 AND 90 AND plon BETWEEN -180 AND 180), "
+          f"as_of AS (SELECT q.request_id, q.plat, q.plon, p.cab_id, "
+          f"arg_max(p.lat, (p.kafka_ts, p.kafka_partition, p.kafka_offset)) AS cab_lat, "
+          f"arg_max(p.lon, (p.kafka_ts, p.kafka_partition, p.kafka_offset)) AS cab_lon "
+          f"FROM probes q JOIN ({PINGS}) p ON p.kafka_ts <= q.requested_at GROUP BY ALL) "
+          f"SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY dist_mm, cab_id) AS INTEGER) "
+          f"AS rank, cab_id, cab_lat, cab_lon, dist_mm FROM (SELECT *, {dist_mm('plat', 'plon', 'cab_lat', 'cab_lon')} "
+          f"AS dist_mm FROM as_of) QUALIFY rank <= 10")
+
+_ACTIVE = (f"SELECT to_timestamp(floor(epoch_us(kafka_ts) / 300000000) * 300) AS window_start, kind, who "
+           f"FROM (SELECT kafka_ts, 'cab' AS kind, cab_id AS who FROM ({PINGS}) UNION ALL "
+           f"SELECT kafka_ts, 'rider' AS kind, cust_id AS who FROM ({REQUESTS}))")
+
 ALL = {
+    "nearby_cabs_lookup": NEARBY,
+    "active_users_per_window": (f"SELECT window_start, count(DISTINCT who) FILTER (WHERE kind = 'cab') AS cabs, "
+                                f"count(DISTINCT who) FILTER (WHERE kind = 'rider') AS riders FROM ({_ACTIVE}) "
+                                f"GROUP BY window_start"),
     "decode_trip_messages": f"SELECT {_COLS} FROM ({DECODED})",
     "rejected_messages": (f"SELECT topic, kafka_partition, kafka_offset, kafka_ts, value, reject_reason "
                           f"FROM ({DECODED}) WHERE reject_reason IS NOT NULL"),
