@@ -71,9 +71,24 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+#: Tables whose rows are parsed per row; worth spreading over every core.
+PARSED_TABLES = {"trip_messages", "trip_files"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as Parquet below ``root``."""
+    """Read table ``name`` stored as Parquet below ``root``.
+
+    Parsing a landed table is CPU-bound.  When its files give fewer scan
+    partitions than the cluster has cores (a small table written as a single
+    row group), the rows are dealt round-robin over all cores first; a large
+    table already splits into many partitions and is left alone.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    if name in PARSED_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
