@@ -32,6 +32,12 @@ LEVEL_FACTOR = 4.0
 #: join goes straight to that level instead of widening step by step.
 GLOBAL_PAIR_BUDGET = 20_000_000
 
+#: Cell size from which open probes are handled as far from every cab.
+FAR_FIELD_M = 200_000.0
+
+#: Most rows the far-field step broadcasts (cell representatives, cells).
+FAR_FIELD_BROADCAST_ROWS = 200_000
+
 
 def _cab_side(cabs: DataFrame, extra: list) -> DataFrame:
     x, y, z = ecef("lat", "lon")
@@ -94,7 +100,8 @@ def start_cell_m(cabs: DataFrame, k: int) -> float:
 def knn_join(probes: DataFrame, cabs: DataFrame, k: int, key: list,
              cab_extra: list | None = None, join_keys: list | None = None,
              pair_filter: Column | None = None, first_cell_m: float | None = None,
-             approximate: bool = False, probe_extra: list | None = None) -> DataFrame:
+             approximate: bool = False, probe_extra: list | None = None,
+             global_pair_budget: int = GLOBAL_PAIR_BUDGET) -> DataFrame:
     """Each probe's ``k`` nearest cabs by ``(dist_mm, cab_id)`` with 1-based ``rank``.
 
     ``probes`` needs ``key`` columns plus ``lat`` and ``lon``; ``cabs`` needs
@@ -141,14 +148,84 @@ def knn_join(probes: DataFrame, cabs: DataFrame, k: int, key: list,
         if left == 0:
             break
         size = min(size * LEVEL_FACTOR, MAX_CHORD_M)
-        if left * n_cabs <= GLOBAL_PAIR_BUDGET:
+        if left * n_cabs <= global_pair_budget:
             size = MAX_CHORD_M
+        elif size >= FAR_FIELD_M and not join_keys and pair_filter is None:
+            far = _far_field(remaining, cab_side, k, key, cab_extra)
+            if far is not None:
+                out.append(far)
+                break
     result = out[0]
     for part in out[1:]:
         result = result.unionByName(part)
     return result
 
 
+def _far_field(remaining: DataFrame, cab_side: DataFrame, k: int, key: list,
+                cab_extra: list) -> DataFrame | None:
+    """Exact k nearest cabs of probes that are far from every cab.
+
+    1. Cabs are put on the finest grid whose non-empty cells, times ``k``,
+       fit the broadcast limit; each cell keeps ``k`` representatives.
+    2. For each distinct probe location the ``k``-th nearest representative
+       bounds the true ``k``-th distance from above (by at most a cell
+       diagonal, since every cell holding a true neighbour contributes as
+       many representatives as it has neighbours).
+    3. Only cells whose box comes within that bound can hold a neighbour;
+       their cabs are joined on the cell and ranked.
+
+    Returns None when even the coarsest grid does not fit the limit.
+    """
+    spark = remaining.sparkSession
+    sizes = [1000.0 * (LEVEL_FACTOR ** i) for i in range(12)]
+    counts = cab_side.agg(*[F.approx_count_distinct(
+        cell_key(F.col("_cx"), F.col("_cy"), F.col("_cz"), g)).alias(f"c{i}")
+        for i, g in enumerate(sizes)]).first()
+    fitting = [g for i, g in enumerate(sizes) if (counts[f"c{i}"] or 0) * k <= FAR_FIELD_BROADCAST_ROWS]
+    if not fitting:
+        return None
+    g = fitting[0]
+    idx = [F.floor(F.col(c) / F.lit(g)).cast("bigint").alias(n)
+           for c, n in (("_cx", "_ix"), ("_cy", "_iy"), ("_cz", "_iz"))]
+    keyed = cab_side.withColumn("_cell", cell_key(F.col("_cx"), F.col("_cy"), F.col("_cz"), g))
+    reps = cut_lineage(keyed.withColumn("_r", F.row_number().over(
+        Window.partitionBy("_cell").orderBy("cab_id"))).where(F.col("_r") <= k)
+        .select(F.col("cab_lat").alias("_rlat"), F.col("cab_lon").alias("_rlon")))
+    cells = cut_lineage(cab_side.select(*idx).distinct())
+    if reps.count() > 2 * FAR_FIELD_BROADCAST_ROWS or cells.count() > 2 * FAR_FIELD_BROADCAST_ROWS:
+        return None
+    locs = remaining.select("_plat", "_plon", "_px", "_py", "_pz").distinct()
+    d = distance_mm("_plat", "_plon", "_rlat", "_rlon")
+    by_loc = Window.partitionBy("_plat", "_plon").orderBy("_d")
+    bound = (locs.crossJoin(F.broadcast(reps)).withColumn("_d", d)
+             .withColumn("_r", F.row_number().over(by_loc)).where(F.col("_r") == k)
+             .select("_plat", "_plon", F.col("_d").alias("_u")))
+    locs = cut_lineage(locs.join(bound, ["_plat", "_plon"], "left"))
+
+    def gap(p, i):
+        lo = F.col(i) * F.lit(g)
+        return F.greatest(F.lit(0.0), lo - F.col(p), F.col(p) - (lo + F.lit(g)))
+    chord_min = F.sqrt(gap("_px", "_ix") ** 2 + gap("_py", "_iy") ** 2 + gap("_pz", "_iz") ** 2)
+    arc = F.least(F.col("_u") / F.lit(1000.0) + F.lit(1.0), F.lit(math.pi * EARTH_RADIUS_M))
+    chord_u = F.lit(2.0 * EARTH_RADIUS_M) * F.sin(arc / F.lit(2.0 * EARTH_RADIUS_M))
+    near_cells = (locs.crossJoin(F.broadcast(cells))
+                  .where(F.col("_u").isNull() | (chord_min <= chord_u))
+                  .select("_plat", "_plon", "_u", F.shiftleft(F.col("_ix") + F.lit(1 << 20), 42)
+                          .alias("_a"), "_iy", "_iz")
+                  .select("_plat", "_plon", "_u", (F.col("_a") + F.shiftleft(F.col("_iy") + F.lit(1 << 20), 21)
+                                                   + F.col("_iz") + F.lit(1 << 20)).alias("_cell")))
+    pairs = (near_cells.join(keyed, "_cell")
+             .withColumn("dist_mm", distance_mm("_plat", "_plon", "cab_lat", "cab_lon"))
+             .where(F.col("_u").isNull() | (F.col("dist_mm") <= F.col("_u"))))
+    ranked = (pairs.withColumn("rank", F.row_number().over(
+        Window.partitionBy("_plat", "_plon").orderBy("dist_mm", "cab_id"))).where(F.col("rank") <= k))
+    ranked = cut_lineage(ranked.select("_plat", "_plon", "rank", "cab_id", "cab_lat", "cab_lon",
+                                       *cab_extra, "dist_mm"))
+    return (remaining.select(*key, "_plat", "_plon").join(ranked, ["_plat", "_plon"])
+            .select(*key, F.col("rank").cast("int").alias("rank"), "cab_id", "cab_lat", "cab_lon",
+                    *cab_extra, "dist_mm"))
+
+
 def nearest_to_point(cabs: DataFrame, lat: float, lon: float, k: int) -> DataFrame:
     """The ``k`` cabs nearest one point, ranked by ``(dist_mm, cab_id)``.
 

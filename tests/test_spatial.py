@@ -31,14 +31,16 @@ def test_knn_and_radius_match_brute_force(spark):
     probes = _points(rnd, 80, "p")
     c = spark.createDataFrame(cabs, "cab_id string, lat double, lon double")
     p = spark.createDataFrame(probes, "pid string, lat double, lon double")
-    got = spatial.knn_join(p, c, 5, ["pid"], first_cell_m=300.0).collect()
-    by = {}
-    for r in got:
-        by.setdefault(r.pid, []).append((r.rank, r.cab_id, r.dist_mm))
     ids = [x[0] for x in cabs]
-    for pid, lat, lon in probes:
-        order, d = brute.knn(lat, lon, ids, [x[1] for x in cabs], [x[2] for x in cabs], 5)
-        assert sorted(by[pid]) == [(i + 1, ids[o], dd) for i, (o, dd) in enumerate(zip(order, d))]
+    # Budget 0 forces the far-field step for probes still open at wide levels.
+    for budget in (spatial.GLOBAL_PAIR_BUDGET, 0):
+        got = spatial.knn_join(p, c, 5, ["pid"], first_cell_m=300.0, global_pair_budget=budget).collect()
+        by = {}
+        for r in got:
+            by.setdefault(r.pid, []).append((r.rank, r.cab_id, r.dist_mm))
+        for pid, lat, lon in probes:
+            order, d = brute.knn(lat, lon, ids, [x[1] for x in cabs], [x[2] for x in cabs], 5)
+            assert sorted(by[pid]) == [(i + 1, ids[o], dd) for i, (o, dd) in enumerate(zip(order, d))]
     pairs = spatial.radius_join(p, c, 2000.0, ["pid"]).select("pid", "cab_id").collect()
     want = {(pid, cid) for pid, la, lo in probes for cid, cla, clo in cabs
             if brute.dist_mm(la, lo, cla, clo) <= 2_000_000}
