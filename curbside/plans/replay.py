@@ -34,6 +34,10 @@ from curbside.sources.messages import cab_pings, ride_requests
 #: stretches converged in 4 iterations, one-hour stretches in 8.
 DEFAULT_STRETCH_ROUNDS = 3600
 
+#: Most pings and requests one stretch may hold.  Busier data gets shorter
+#: stretches, so the work of one task stays bounded as the data grows.
+MAX_STRETCH_EVENTS = 1_000_000
+
 ASSIGNMENT_COLUMNS = ["req_partition", "req_offset", "batch_id", "cust_id", "pickup_lat",
                       "pickup_lon", "dropoff_lat", "dropoff_lon", "cab_id", "cab_lat", "cab_lon",
                       "dist_mm"]
@@ -94,15 +98,33 @@ def _play(events: DataFrame, fleets: DataFrame, taken: DataFrame, k: int) -> Dat
     return rows.groupBy("stretch").applyInPandas(lambda pdf: play_stretch(pdf, k), OUTPUT_SCHEMA)
 
 
+def stretch_length(pings: DataFrame, requests: DataFrame) -> int:
+    """Rounds per stretch: two hours, or fewer when the busiest hour is dense.
+
+    Sized from the busiest hour's event count so that no stretch holds much
+    more than ``MAX_STRETCH_EVENTS`` rows.
+    """
+    hour = F.floor(F.col("batch_id") / F.lit(1800))
+    both = pings.select("batch_id").unionByName(requests.select("batch_id"))
+    peak = both.groupBy(hour.alias("h")).count().agg(F.max("count").alias("m")).first()["m"] or 0
+    if peak == 0:
+        return DEFAULT_STRETCH_ROUNDS
+    per_round = peak / 1800.0
+    return int(max(30, min(DEFAULT_STRETCH_ROUNDS, MAX_STRETCH_EVENTS / per_round)))
+
+
 def play_rounds(pings: DataFrame, requests: DataFrame, k: int = 10,
-                stretch_rounds: int = DEFAULT_STRETCH_ROUNDS,
+                stretch_rounds: int | None = None,
                 max_iterations: int | None = None) -> ReplayResult:
     """Dispatch decoded pings and requests round by round from an empty fleet.
 
     ``pings``: kafka_partition, kafka_offset, cab_id, lat, lon, kafka_ts,
     batch_id.  ``requests``: kafka_partition, kafka_offset, cust_id, lat, lon,
-    dropoff_lat, dropoff_lon, kafka_ts, batch_id.
+    dropoff_lat, dropoff_lon, kafka_ts, batch_id.  ``stretch_rounds``
+    defaults to :func:`stretch_length`.
     """
+    if stretch_rounds is None:
+        stretch_rounds = stretch_length(pings, requests)
     events = cut_lineage(_events(pings, requests, stretch_rounds))
     bounds = events.agg(F.max("stretch").alias("hi")).first()
     if bounds is None or bounds["hi"] is None:
@@ -187,7 +209,7 @@ def fleet_after(history: DataFrame, batch_id=None) -> DataFrame:
     return history.where(live).select("cab_id", "lat", "lon", "batch_id")
 
 
-def replay_messages(raw: DataFrame, k: int = 10, stretch_rounds: int = DEFAULT_STRETCH_ROUNDS,
+def replay_messages(raw: DataFrame, k: int = 10, stretch_rounds: int | None = None,
                     max_iterations: int | None = None) -> ReplayResult:
     """Decode the landed records and replay them; see :func:`play_rounds`."""
     return play_rounds(cab_pings(raw, with_seq=False), ride_requests(raw, with_seq=False), k,
