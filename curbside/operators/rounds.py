@@ -74,7 +74,86 @@ def nearest_lists(req_lat, req_lon, cab_lat, cab_lon, cab_order, k):
     return idx, np.take_along_axis(d, idx, axis=1)
 
 
-def play_stretch(rows: pd.DataFrame, k: int = 10) -> pd.DataFrame:
+#: Fleets at least this large are searched through a grid index.
+GRID_MIN_CABS = 5000
+
+
+class FreeCabGrid:
+    """Free cabs bucketed by Earth-centred grid cell, kept up to date as cabs move.
+
+    A request's candidates are the free cabs in the 27 cells around it.  When
+    its ``k``-th candidate is nearer than the cell size, no cab outside those
+    cells can be nearer, so the list is exact; otherwise the caller scans the
+    whole free fleet.
+    """
+
+    def __init__(self, cell_m: float):
+        self.cell = cell_m
+        self.members: dict = {}
+        self.where: dict = {}
+
+    def _key(self, lat: float, lon: float) -> tuple:
+        p, l = np.radians(lat), np.radians(lon)
+        r = EARTH_RADIUS_M
+        x, y, z = r * np.cos(p) * np.cos(l), r * np.cos(p) * np.sin(l), r * np.sin(p)
+        c = self.cell
+        return (int(np.floor(x / c)), int(np.floor(y / c)), int(np.floor(z / c)))
+
+    def add(self, slot: int, lat: float, lon: float) -> None:
+        self.remove(slot)
+        key = self._key(lat, lon)
+        self.members.setdefault(key, set()).add(slot)
+        self.where[slot] = key
+
+    def remove(self, slot: int) -> None:
+        key = self.where.pop(slot, None)
+        if key is not None:
+            self.members[key].discard(slot)
+
+    def near(self, lat: float, lon: float) -> np.ndarray:
+        x, y, z = self._key(lat, lon)
+        found = []
+        for dx in (-1, 0, 1):
+            for dy in (-1, 0, 1):
+                for dz in (-1, 0, 1):
+                    found.extend(self.members.get((x + dx, y + dy, z + dz), ()))
+        return np.fromiter(found, dtype=np.int64, count=len(found))
+
+
+def _grid_cell_m(lat: np.ndarray, lon: np.ndarray, k: int) -> float:
+    """A cell size holding about ``k`` cabs, from the spread of the positions."""
+    la0, la1 = np.percentile(lat, [2, 98])
+    lo0, lo1 = np.percentile(lon, [2, 98])
+    h = max((la1 - la0) * 111_195.0, 1.0)
+    w = max((lo1 - lo0) * 111_195.0 * np.cos(np.radians((la0 + la1) / 2.0)), 1.0)
+    return float(max(np.sqrt(h * w * k / max(len(lat), 1)), 20.0))
+
+
+def _lists_with_grid(grid, req_lat, req_lon, lat, lon, cab_order, avail, k):
+    """Per request: (slot indices, dist_mm) of its k nearest free cabs."""
+    out = []
+    free = None
+    limit = grid.cell * 1000.0 - 1.0
+    for i in range(len(req_lat)):
+        cand = grid.near(req_lat[i], req_lon[i])
+        if len(cand) >= k:
+            idx, dist = nearest_lists(req_lat[i:i + 1], req_lon[i:i + 1], lat[cand], lon[cand],
+                                      cab_order[cand], k)
+            if dist[0, -1] < limit:
+                out.append((cand[idx[0]], dist[0]))
+                continue
+        if free is None:
+            free = np.flatnonzero(avail)
+        if len(free) == 0:
+            out.append((np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)))
+            continue
+        idx, dist = nearest_lists(req_lat[i:i + 1], req_lon[i:i + 1], lat[free], lon[free],
+                                  cab_order[free], k)
+        out.append((free[idx[0]], dist[0]))
+    return out
+
+
+def play_stretch(rows: pd.DataFrame, k: int = 10, grid_min_cabs: int = GRID_MIN_CABS) -> pd.DataFrame:
     """Play the rounds of one stretch; see the module docstring."""
     stretch = int(rows["stretch"].iloc[0]) if len(rows) else 0
     cab_rows = rows[rows["kind"] != REQUEST]
@@ -95,6 +174,12 @@ def play_stretch(rows: pd.DataFrame, k: int = 10) -> pd.DataFrame:
         lat[i], lon[i], present[i] = r.lat, r.lon, True
         avail[i] = not bool(r.taken)
         ping_part[i], ping_off[i] = r.part, r.off
+    grid = None
+    if n >= grid_min_cabs and n > 0:
+        grid = FreeCabGrid(_grid_cell_m(cab_rows["lat"].to_numpy(dtype=float),
+                                        cab_rows["lon"].to_numpy(dtype=float), k))
+        for i in np.flatnonzero(avail):
+            grid.add(int(i), lat[i], lon[i])
 
     events = rows[rows["kind"] != FLEET].sort_values(
         ["batch_id", "kind", "ts", "part", "off"], kind="stable")
@@ -120,24 +205,31 @@ def play_stretch(rows: pd.DataFrame, k: int = 10) -> pd.DataFrame:
                 lat[i], lon[i] = elat[j], elon[j]
                 present[i] = avail[i] = True
                 ping_part[i], ping_off[i] = eparts[j], eoffs[j]
+                if grid is not None:
+                    grid.add(i, lat[i], lon[i])
                 j += 1
             if j == e:
                 continue
-            free = np.flatnonzero(avail)
             req = np.arange(j, e)
-            if len(free):
-                idx, dist = nearest_lists(elat[req], elon[req], lat[free], lon[free],
-                                          cab_order[free], k)
+            if grid is not None:
+                lists = _lists_with_grid(grid, elat[req], elon[req], lat, lon, cab_order, avail, k)
+            else:
+                free = np.flatnonzero(avail)
+                lists = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64))] * len(req)
+                if len(free):
+                    idx, dist = nearest_lists(elat[req], elon[req], lat[free], lon[free],
+                                              cab_order[free], k)
+                    lists = [(free[idx[r_i]], dist[r_i]) for r_i in range(len(req))]
             claimed = set()
             for r_i, r in enumerate(req):
                 got = None
-                if len(free):
-                    for rank in range(idx.shape[1]):
-                        slot = int(free[idx[r_i, rank]])
-                        if slot not in claimed:
-                            claimed.add(slot)
-                            got = (slot, rank + 1, int(dist[r_i, rank]))
-                            break
+                slots, dists = lists[r_i]
+                for rank in range(len(slots)):
+                    slot = int(slots[rank])
+                    if slot not in claimed:
+                        claimed.add(slot)
+                        got = (slot, rank + 1, int(dists[rank]))
+                        break
                 if got is None:
                     out.append((stretch, "assign", b, int(eparts[r]), int(eoffs[r]), ids[r],
                                 elat[r], elon[r], dlat[r], dlon[r], None, None, None, None, None,
@@ -150,6 +242,8 @@ def play_stretch(rows: pd.DataFrame, k: int = 10) -> pd.DataFrame:
                                 None))
             for slot in claimed:
                 avail[slot] = False
+                if grid is not None:
+                    grid.remove(slot)
     for i in np.flatnonzero(present):
         out.append((stretch, "state", None, None, None, None, None, None, None, None, cab_ids[i],
                     lat[i], lon[i], None, None, int(ping_part[i]), int(ping_off[i]),
