@@ -167,3 +167,39 @@ def web_booking_status(spark: SparkSession, root: str) -> DataFrame:
                     F.col("m.req_partition").alias("req_partition"),
                     F.col("m.req_offset").alias("req_offset"),
                     F.col("m.cab_id").alias("cab_id"), F.col("m.dist_mm").alias("dist_mm")))
+
+
+#: Grid step, in degrees, of the unmatched-demand map (about 1 km in latitude).
+HOTSPOT_STEP_DEG = 0.01
+
+
+def unmatched_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Where supply ran out: per hour and ~1 km grid square, requests and unmatched ones.
+
+    Only squares with at least one unmatched request in the hour appear.
+    """
+    assignments, _ = _tables(spark, run_replay(spark, root))
+    step = F.lit(HOTSPOT_STEP_DEG)
+    hour = bucket_start(F.timestamp_seconds(F.col("batch_id") * 2), 3600)
+    cells = assignments.select(
+        hour.alias("hour_start"),
+        (F.floor(F.col("pickup_lat") / step) * step).alias("cell_lat"),
+        (F.floor(F.col("pickup_lon") / step) * step).alias("cell_lon"),
+        F.col("cab_id").isNull().cast("int").alias("missed"))
+    return (cells.groupBy("hour_start", "cell_lat", "cell_lon")
+            .agg(F.count("*").alias("requests"), F.sum("missed").cast("bigint").alias("unmatched"))
+            .where(F.col("unmatched") > 0))
+
+
+def cab_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    """Per cab over the replay: clean pings, rides won, pickup distance driven and ping span."""
+    assignments, _ = _tables(spark, run_replay(spark, root))
+    rides = (assignments.where(F.col("cab_id").isNotNull()).groupBy("cab_id")
+             .agg(F.count("*").alias("rides"), F.sum("dist_mm").alias("pickup_mm")))
+    seen = pings(spark, root).groupBy("cab_id").agg(
+        F.count("*").alias("pings"), F.min("kafka_ts").alias("first_ping_ts"),
+        F.max("kafka_ts").alias("last_ping_ts"))
+    return (seen.join(rides, "cab_id", "left")
+            .select("cab_id", "pings", F.coalesce("rides", F.lit(0)).cast("bigint").alias("rides"),
+                    F.coalesce("pickup_mm", F.lit(0)).cast("bigint").alias("pickup_mm"),
+                    "first_ping_ts", "last_ping_ts"))
