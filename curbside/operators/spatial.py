@@ -93,7 +93,9 @@ def start_cell_m(cabs: DataFrame, k: int) -> float:
     (la0, la1), (lo0, lo1) = row["la"], row["lo"]
     h = max((la1 - la0) * 111_195.0, 1.0)
     w = max((lo1 - lo0) * 111_195.0 * math.cos(math.radians((la0 + la1) / 2.0)), 1.0)
-    side = math.sqrt(h * w * max(k, 1) / n)
+    # Twice the side of a square holding k cabs: a circle of that radius holds
+    # about 4*pi*k cabs, so nearly every probe completes at the first level.
+    side = 2.0 * math.sqrt(h * w * max(k, 1) / n)
     return min(max(side, 50.0), MAX_CHORD_M)
 
 
@@ -127,13 +129,18 @@ def knn_join(probes: DataFrame, cabs: DataFrame, k: int, key: list,
     while True:
         final = size >= MAX_CHORD_M
         pairs = _pairs(remaining, cab_side, size, join_keys, pair_filter)
+        reach_mm = int(size * 1000.0) - 1
+        if not final and not approximate:
+            # Only pairs nearer than the cell size can prove a probe complete;
+            # a probe without k of them is redone at the next level anyway.
+            pairs = pairs.where(F.col("dist_mm") < F.lit(reach_mm))
         ranked = (pairs.withColumn("rank", F.row_number().over(ordered))
                   .where(F.col("rank") <= k)
                   .withColumn("_found", F.count("*").over(by_probe))
                   .withColumn("_far", F.max("dist_mm").over(by_probe)))
         complete = F.col("_found") >= k
         if not approximate:
-            complete = complete & (F.col("_far") < F.lit(int(size * 1000.0) - 1))
+            complete = complete & (F.col("_far") < F.lit(reach_mm))
         if final:
             complete = F.lit(True)
         ranked = cut_lineage(ranked.withColumn("_done", complete))
