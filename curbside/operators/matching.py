@@ -19,7 +19,7 @@ rounds checkpointed, so a lost executor never recomputes more than a few.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.lineage import cut_lineage
@@ -41,16 +41,20 @@ def assign_in_order(candidates: DataFrame, scope: list | None = None,
     that win nothing are absent.
     """
     scope = scope or []
-    cand = cut_lineage(candidates.select(*scope, "seq", "rank", "cab_id", "dist_mm"))
+    # Candidates stay partitioned by request, so picking each request's best
+    # free cab is a window over co-located rows and a round shuffles only its
+    # proposals (by cab).
+    cand = cut_lineage(candidates.select(*scope, "seq", "rank", "cab_id", "dist_mm")
+                       .repartition(*scope, "seq"))
     holders = cand.sparkSession.createDataFrame(
         [], cand.select(*scope, "cab_id", F.col("seq").alias("holder")).schema)
+    by_request = Window.partitionBy(*scope, "seq").orderBy("rank")
     last = None
     cached = []
     for step in range(1, max_rounds + 1):
         free = (cand.join(holders, [*scope, "cab_id"], "left")
                 .where(F.col("holder").isNull() | (F.col("holder") >= F.col("seq"))))
-        best = (free.groupBy(*scope, "seq").agg(F.min("rank").alias("rank")))
-        proposals = best.join(cand, [*scope, "seq", "rank"])
+        proposals = (free.withColumn("_r", F.row_number().over(by_request)).where(F.col("_r") == 1))
         new = proposals.groupBy(*scope, "cab_id").agg(F.min("seq").alias("holder"))
         if step % CHECKPOINT_EVERY == 0:
             new = cut_lineage(new)
