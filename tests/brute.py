@@ -1,6 +1,6 @@
 """Brute-force, single-process versions of the dispatch rules.
 
-They loop over plain Python and NumPy and serve only as oracles for the
+They loop over plain Python and NumPy and serve only as expected answers for the
 Spark jobs in the tests.
 """
 

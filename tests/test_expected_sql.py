@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from curbside import reference_sql
+from curbside import expected_sql
 from curbside.plans import feeds, ingest, legacy, proximity, traffic
 
 QUERIES = {
@@ -56,13 +56,13 @@ def _rows(records):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, data_dir, folder, name):
+def test_query_matches_expected_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
     for t in ("trip_messages", "trip_files", "cab_docs", "assignment_docs", "map_requests"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{root}/{t}.parquet'")
-    cur = con.execute(reference_sql.ALL[name])
+    cur = con.execute(expected_sql.ALL[name])
     cols = [d[0] for d in cur.description]
     want = _rows(cur.fetchall())
     got = _rows(QUERIES[name](spark, root).select(*cols).collect())
