@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from curbside import expected_sql
+from curbside.plans import expected_sql
 from curbside.plans import feeds, ingest, legacy, proximity, traffic
 
 QUERIES = {
