@@ -203,3 +203,32 @@ def cab_utilisation(spark: SparkSession, root: str) -> DataFrame:
             .select("cab_id", "pings", F.coalesce("rides", F.lit(0)).cast("bigint").alias("rides"),
                     F.coalesce("pickup_mm", F.lit(0)).cast("bigint").alias("pickup_mm"),
                     "first_ping_ts", "last_ping_ts"))
+
+
+def fleet_size_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Supply curve: free cabs at the end of each minute, with that minute's requests and matches.
+
+    Each fleet position adds one at its round and removes one at
+    ``until_batch``; summing the changes per minute and running the total
+    gives the fleet after the minute's last round.  The per-minute table has
+    at most 1,440 rows a day whatever the data volume, so its running total
+    is a window over a small table.
+    """
+    from pyspark.sql import Window
+    assignments, history = _tables(spark, run_replay(spark, root))
+
+    def minute(c):
+        return F.floor(F.col(c) / F.lit(30))
+    ups = history.select(minute("batch_id").alias("m"), F.lit(1).alias("d"))
+    downs = history.where(F.col("until_batch").isNotNull()).select(minute("until_batch").alias("m"),
+                                                                  F.lit(-1).alias("d"))
+    change = ups.unionByName(downs).groupBy("m").agg(F.sum("d").alias("d"))
+    demand = assignments.groupBy(minute("batch_id").alias("m")).agg(
+        F.count("*").alias("requests"), F.count("cab_id").alias("matched"))
+    rows = change.join(demand, "m", "full")
+    running = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
+    return rows.select(
+        F.timestamp_seconds(F.col("m") * F.lit(60)).alias("minute_start"),
+        F.sum(F.coalesce("d", F.lit(0))).over(running).cast("bigint").alias("fleet_after"),
+        F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
+        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"))

@@ -16,4 +16,8 @@ def test_reports_agree_with_the_replay(spark, data_dir):
     totals = summary.agg(F.sum("matched"), F.sum("unmatched")).first()
     assert tuple(totals) == (matched, missed)
     last = summary.orderBy(F.desc("batch_id")).first()
-    assert last["fleet_after"] == dispatch.final_fleet(spark, root).count()
+    left = dispatch.final_fleet(spark, root).count()
+    assert last["fleet_after"] == left
+    curve = dispatch.fleet_size_per_minute(spark, root)
+    assert curve.orderBy(F.desc("minute_start")).first()["fleet_after"] == left
+    assert tuple(curve.agg(F.sum("matched"), F.sum("requests") - F.sum("matched")).first()) == (matched, missed)
