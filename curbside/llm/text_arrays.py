@@ -114,11 +114,19 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = _S
     return starts, ends, np.searchsorted(starts, bounds)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; ``lower`` reads A-Z as a-z."""
-    up, down = _power_tables(len(data) + 1)
+def hash_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Running sums from which :func:`span_hashes` takes its hashes; ``lower`` reads A-Z as a-z."""
+    up, _ = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[data] * up[:len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bool = False,
+                sums: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span; ``sums`` saves summing again for the same data."""
+    _, down = _power_tables(len(data) + 1)
+    sums = hash_sums(data, lower) if sums is None else sums
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64) * _ODD)
 
 
