@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from curbside.llm import text_arrays as ta
 from curbside.llm.components import connected_components
+from curbside.llm.id_filter import IdFilter, id_filter
 from curbside.llm.tables import read_table, stored
 
 #: Minima per band and bands.  A pair at similarity 0.85 shares no band with a
@@ -104,9 +105,10 @@ def _sketches(words: int):
     return sketch
 
 
-def _sets(words: int):
+def _sets(words: int, wanted: IdFilter):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(wanted.may_hold(batch.column(0).to_numpy(zero_copy_only=False))))
             for i, j, data, bounds in ta.slices(batch.column(1)):
                 found = shingle_sets(data, bounds, words)
                 offsets = np.concatenate([[0], np.cumsum([len(s) for s in found])]).astype(np.int32)
@@ -164,9 +166,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                    .agg((F.max("size") > 2).alias("more")), "near-duplicate-stars")
 
     involved = stars.select(F.col("class_id").alias("doc_id")).union(stars.select("centre")).distinct()
-    texts = docs.join(involved, "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(_sets(words), "doc_id long, shingles array<long>")
-                  .dropDuplicates(["doc_id"]).join(heads.select(F.col("class_id").alias("doc_id"), "signature"), "doc_id"),
+    sets = stored(docs.mapInArrow(_sets(words, id_filter(involved)), "doc_id long, shingles array<long>")
+                  .join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).join(heads.select(F.col("class_id").alias("doc_id"), "signature"), "doc_id"),
                   "near-duplicate-sets")
 
     def paired(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -185,11 +186,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         "centre", "class_id", "linked", F.col("size_a").alias("size"),
         F.when(F.col("more"), F.slice(ordered, F.lit(1), prefix.cast("int"))).alias("rare")), "near-duplicate-tested")
 
-    rare = tested.select("centre", "class_id", "size", "linked", F.explode("rare").alias("shingle"))
+    rare = tested.select("centre", "class_id", "size", "linked", F.posexplode("rare").alias("place", "shingle"))
     left, right = rare.where("not linked").alias("l"), rare.alias("r")
     rest = (left.join(right, (F.col("l.centre") == F.col("r.centre")) & (F.col("l.shingle") == F.col("r.shingle"))
                       & (F.col("r.linked") | (F.col("l.class_id") < F.col("r.class_id")))
-                      & (100 * F.least("l.size", "r.size") >= percent * F.greatest("l.size", "r.size")))
+                      # what can still be common from here on must reach the threshold
+                      & ((100 + percent) * F.least(F.col("l.size") - F.col("l.place"), F.col("r.size") - F.col("r.place"))
+                         >= percent * (F.col("l.size") + F.col("r.size"))))
             .select(F.least("l.class_id", "r.class_id").alias("a"), F.greatest("l.class_id", "r.class_id").alias("b"))
             .distinct())
     for end in ("a", "b"):
