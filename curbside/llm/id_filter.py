@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbside.llm.text_arrays import mix
@@ -36,7 +38,6 @@ def id_filter(ids: DataFrame) -> IdFilter:
     log2 = min(MAX_BITS_LOG2, max(16, (16 * ids.count()).bit_length()))
 
     def places(batches):
-        import pyarrow as pa
         for batch in batches:
             hashed = mix(batch.column(0).to_numpy().astype(np.int64).view(np.uint64)) & np.uint64((1 << log2) - 1)
             yield pa.RecordBatch.from_arrays([pa.array((hashed >> np.uint64(6)).astype(np.int64)),
@@ -48,3 +49,22 @@ def id_filter(ids: DataFrame) -> IdFilter:
     words = np.zeros(1 << (log2 - 6), np.int64)
     words[rows["word"].to_numpy()] = rows["bits"].to_numpy()
     return IdFilter(words.view(np.uint8))
+
+
+def may_be_in(column: Column, ids: IdFilter) -> Column:
+    """Whether a long column's value may be among ``ids``; false for null."""
+    @F.pandas_udf("boolean")
+    def held(values: pd.Series) -> pd.Series:
+        return pd.Series(ids.may_hold(values.to_numpy()))
+
+    return column.isNotNull() & held(F.coalesce(column.cast("long"), F.lit(0)))
+
+
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``ids`` (one column of that name).
+
+    Only rows that the filter holds for possible members are shuffled.
+    """
+    ids = ids.where("doc_id is not null").distinct()
+    may = may_be_in(F.col("doc_id"), id_filter(ids))
+    return docs.where(~may).union(docs.where(may).join(ids, "doc_id", "left_anti").select(docs.columns))

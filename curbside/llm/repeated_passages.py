@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.llm import text_arrays as ta
-from curbside.llm.id_filter import IdFilter, id_filter
+from curbside.llm.id_filter import IdFilter, id_filter, may_be_in
 from curbside.llm.tables import read_table, stored
 
 #: Rounds that also replace runs; in others, equal neighbours just stay apart.
@@ -200,19 +200,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 50) -> DataFrame:
                      .agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("removed")), "repeated-removed")
 
     # Only documents that lose words are shuffled to meet their spans.
-    touched = id_filter(removed.select("doc_id"))
-
-    def part(wanted: bool):
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                ids = batch.column(0)
-                held = touched.may_hold(ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(zero_copy_only=False)
-                yield batch.filter(pa.array(held == wanted))
-        return rows
-
+    touched = may_be_in(F.col("doc_id"), id_filter(removed.select("doc_id")))
     schema = "doc_id long, n_words long, n_removed long, text string"
-    whole = docs.mapInArrow(part(False), docs.schema).mapInArrow(_clean, schema)
-    cut = docs.mapInArrow(part(True), docs.schema).join(removed, "doc_id", "left").mapInArrow(_clean, schema)
+    whole = docs.where(~touched).mapInArrow(_clean, schema)
+    cut = docs.where(touched).join(removed, "doc_id", "left").mapInArrow(_clean, schema)
     return whole.union(cut)
 
 

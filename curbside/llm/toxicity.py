@@ -160,34 +160,32 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_0
     return ToxicityModel(table, bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Score every document (``doc_id``, ``text``) with ``model``.
+def toxicity(text: Column, model: ToxicityModel) -> Column:
+    """A text column's ``score`` from 0 to 1 and its ``offending`` sentences, as a struct.
 
-    Returns one row per input row: ``doc_id``, ``score`` from 0 to 1,
-    ``predicted`` (1 from a score of 0.5) and ``offending``, the sentences
-    that are more likely toxic than not.  A text without words, null
-    included, scores 0.
+    Offending sentences are those more likely toxic than not.  A text without
+    words, null included, scores 0.
     """
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, j, data, bounds in ta.slices(batch.column(1)):
-                places, heads, rows, begin = _features(data, bounds)
-                total = np.zeros(j - i)
-                offending: list[list[str]] = [[] for _ in range(j - i)]
-                if len(heads):
-                    z = np.add.reduceat(model.weights[places].sum(axis=0, dtype=np.float64), heads) + model.bias
-                    total = np.bincount(rows, _softplus(z), minlength=j - i)
-                    end = np.append(begin[1:], len(data))
-                    for s in np.flatnonzero(z >= 0):
-                        text = data[begin[s]:min(end[s], bounds[rows[s] + 1])].tobytes()
-                        offending[rows[s]].append(text.decode("utf-8", "replace").strip())
-                chance = -np.expm1(-total)
-                yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(i, j - i), pa.array(chance), pa.array((chance >= 0.5).astype(np.int32)),
-                    pa.array(offending, pa.list_(pa.string()))], names=["doc_id", "score", "predicted", "offending"])
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        score, "doc_id long, score double, predicted int, offending array<string>")
+    @F.arrow_udf("score double, offending array<string>")
+    def judged(texts: pa.Array) -> pa.Array:
+        scores, sentences = [np.zeros(0)], []
+        for i, j, data, bounds in ta.slices(texts):
+            places, heads, rows, begin = _features(data, bounds)
+            total = np.zeros(j - i)
+            offending: list[list[str]] = [[] for _ in range(j - i)]
+            if len(heads):
+                z = np.add.reduceat(model.weights[places].sum(axis=0, dtype=np.float64), heads) + model.bias
+                total = np.bincount(rows, _softplus(z), minlength=j - i)
+                end = np.append(begin[1:], len(data))
+                for s in np.flatnonzero(z >= 0):
+                    text = data[begin[s]:min(end[s], bounds[rows[s] + 1])].tobytes()
+                    offending[rows[s]].append(text.decode("utf-8", "replace").strip())
+            scores.append(-np.expm1(-total))
+            sentences += offending
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), pa.array(sentences, pa.list_(pa.string()))],
+                                          names=["score", "offending"])
+
+    return judged(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -199,5 +197,6 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of all ``documents``, learned from ``labels`` outside the held-out fifth."""
     docs = read_table(spark, root, "documents")
     labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id")))
-    return (score_toxicity(docs, train_toxicity(docs, labels))
-            .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted"))
+    judged = toxicity(F.col("text"), train_toxicity(docs, labels))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), judged["score"].alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
