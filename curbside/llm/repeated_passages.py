@@ -8,9 +8,10 @@ exchanging a dictionary, and equal substrings get equal symbols everywhere
 except near their ends.
 
 For a window of words, the symbols that don't depend on anything outside it
-are followed up the rounds until none is left; the first symbol of the last
-round is the window's *anchor*.  Equal windows have equal anchors, neighbouring
-windows mostly share one, and anchors stand for several words each, so:
+are followed up the rounds.  Of the short sequences of high-level symbols left
+inside, the one with the smallest name is the window's *anchor*.  Equal windows
+have equal anchors, neighbouring windows mostly share one, and an anchor stands
+for about a dozen words, so:
 
 1. anchors are counted over the corpus; those seen once are done with;
 2. windows around a repeated anchor are compared as one stretch of text;
@@ -31,11 +32,31 @@ from curbside.llm import text_arrays as ta
 from curbside.llm.id_filter import IdFilter, id_filter, may_be_in
 from curbside.llm.tables import read_table, stored
 
-#: Rounds that also replace runs; in others, equal neighbours just stay apart.
-RUN_ROUNDS = (0, 4)
+#: Rounds of replacement; the first also replaces runs.  In others, equal
+#: neighbours just stay apart.
+ROUNDS = 3
+#: Neighbouring symbols that make an anchor, about a dozen words.
+ANCHOR_SYMBOLS = 5
 _PAIR = ta.random_values(2, 19) | np.uint64(1)
 
 
+def _smallest(values: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Position of the smallest value from each ``begin`` to ``end`` - 1; the first one if several are equal."""
+    tables, step = [np.arange(len(values))], 1
+    while 2 * step <= (end - begin).max(initial=1):
+        left = tables[-1][:-step]
+        right = tables[-1][step:]
+        tables.append(np.where(values[right] < values[left], right, left))
+        step *= 2
+    level = np.frexp(end - begin)[1] - 1
+    best = begin.copy()
+    for k, table in enumerate(tables):
+        own = np.flatnonzero(level == k)
+        left, right = table[begin[own]], table[end[own] - (1 << k)]
+        best[own] = np.where(values[right] < values[left], right, left)
+    return best
+
+
 def window_anchors(words: np.ndarray, first: np.ndarray, width: int
                    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchor of every window of ``width`` words inside one row.
@@ -52,10 +73,10 @@ def window_anchors(words: np.ndarray, first: np.ndarray, width: int
     fresh = np.zeros(n, bool)
     fresh[first[:-1][first[:-1] < n]] = True
     open_, a, b = np.arange(len(windows)), windows, windows + width  # symbols a to b - 1 are certain
-    level = 0
-    while len(open_):
-        anchor[open_], place[open_] = names[a], starts[a] * 64 + level
-        if level in RUN_ROUNDS:
+    for level in range(ROUNDS):
+        # stays the anchor if nothing certain is left after this round, as within one long run
+        anchor[open_], place[open_] = names[a], starts[a] * 8 + level
+        if level == 0:
             head = np.ones(len(names), bool)
             head[1:] = (names[1:] != names[:-1]) | fresh[1:]
             run = np.cumsum(head) - 1
@@ -79,7 +100,12 @@ def window_anchors(words: np.ndarray, first: np.ndarray, width: int
         names = np.where(follows, ta.mix(names[at] * _PAIR[0] + names[np.minimum(at + 1, len(names) - 1)] * _PAIR[1]),
                          names[at])
         starts, fresh = starts[at], fresh[at]
-        level += 1
+    few = b - a < ANCHOR_SYMBOLS
+    anchor[open_[few]], place[open_[few]] = names[a[few]], starts[a[few]] * 8 + ROUNDS
+    open_, a, b = open_[~few], a[~few], b[~few]
+    groups = ta.sequence_hashes(names, ANCHOR_SYMBOLS)
+    best = _smallest(groups, a, b - ANCHOR_SYMBOLS + 1)
+    anchor[open_], place[open_] = groups[best], starts[best] * 8 + ROUNDS + 1
     return windows, anchor, place
 
 
