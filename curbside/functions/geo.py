@@ -67,28 +67,25 @@ def ecef(lat, lon) -> tuple[Column, Column, Column]:
     return r * F.cos(p) * F.cos(l), r * F.cos(p) * F.sin(l), r * F.sin(p)
 
 
-def cell_key(x: Column, y: Column, z: Column, size_m: float) -> Column:
+def cell_key(x: Column, y: Column, z: Column, size_m: float, step: tuple[int, int, int] = (0, 0, 0)) -> Column:
     """Grid cell of an Earth-centred point as one BIGINT.
 
     Each axis index fits in 21 bits for any cell size of at least 7 m, so
-    the three indices pack into one long without collisions.
+    the three indices pack into one long without collisions.  ``step`` names
+    a neighbour of that cell instead, counted in whole cells.
     """
     s = F.lit(float(size_m))
-    off = F.lit(1 << 20)
-    ix = F.floor(x / s).cast("bigint") + off
-    iy = F.floor(y / s).cast("bigint") + off
-    iz = F.floor(z / s).cast("bigint") + off
+    ix, iy, iz = (F.floor(axis / s).cast("bigint") + F.lit((1 << 20) + move) for axis, move in zip((x, y, z), step))
     return F.shiftleft(ix, 42) + F.shiftleft(iy, 21) + iz
 
 
 def neighbour_keys(x: Column, y: Column, z: Column, size_m: float) -> Column:
     """Array of the 27 cell keys around an Earth-centred point."""
-    s = float(size_m)
     keys = []
     for dx in (-1, 0, 1):
         for dy in (-1, 0, 1):
             for dz in (-1, 0, 1):
-                keys.append(cell_key(x + F.lit(dx * s), y + F.lit(dy * s), z + F.lit(dz * s), s))
+                keys.append(cell_key(x, y, z, size_m, (dx, dy, dz)))
     return F.array_distinct(F.array(*keys))
 
 

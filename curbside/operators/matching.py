@@ -18,6 +18,8 @@ rounds checkpointed, so a lost executor never recomputes more than a few.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,8 +31,7 @@ from curbside.functions.lineage import cut_lineage
 CHECKPOINT_EVERY = 4
 
 
-def assign_in_order(candidates: DataFrame, scope: list | None = None,
-                    max_rounds: int = 10_000) -> DataFrame:
+def assign_in_order(candidates: DataFrame, scope: list | None = None) -> DataFrame:
     """Serial-dictatorship assignment of ``candidates``.
 
     ``candidates`` has one row per (request, listed cab): ``seq`` (distinct
@@ -51,7 +52,7 @@ def assign_in_order(candidates: DataFrame, scope: list | None = None,
     by_request = Window.partitionBy(*scope, "seq").orderBy("rank")
     last = None
     cached = []
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         free = (cand.join(holders, [*scope, "cab_id"], "left")
                 .where(F.col("holder").isNull() | (F.col("holder") >= F.col("seq"))))
         proposals = (free.withColumn("_r", F.row_number().over(by_request)).where(F.col("_r") == 1))

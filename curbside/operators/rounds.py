@@ -63,7 +63,10 @@ def nearest_lists(req_lat, req_lon, cab_lat, cab_lon, cab_order, k):
     """
     n = len(cab_lat)
     d = distance_mm_matrix(req_lat, req_lon, cab_lat, cab_lon)
-    key = d * np.int64(max(n, 1)) + cab_order[None, :].astype(np.int64)
+    # rank among the cabs given, not the whole fleet, so that distance always outweighs the ID
+    tie = np.empty(n, dtype=np.int64)
+    tie[np.argsort(cab_order, kind="stable")] = np.arange(n)
+    key = d * np.int64(max(n, 1)) + tie[None, :]
     take = min(k, n)
     if n > take:
         part = np.argpartition(key, take - 1, axis=1)[:, :take]

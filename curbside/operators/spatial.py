@@ -67,11 +67,12 @@ def radius_join(probes: DataFrame, cabs: DataFrame, radius_m: float, key: list,
                 cab_extra: list | None = None) -> DataFrame:
     """All (probe, cab) pairs with ``dist_mm <= radius_m * 1000``.
 
-    One grid level with cells of the radius: every pair within the radius
-    shares or touches a cell, whatever the latitude or longitude.
+    One grid level with cells slightly larger than the radius, since distances
+    are rounded to the millimetre: every pair within the radius shares or
+    touches a cell, whatever the latitude or longitude.
     """
     cab_extra = cab_extra or []
-    size = max(float(radius_m), 10.0)
+    size = max(float(radius_m) + 0.01, 10.0)
     pairs = _pairs(_probe_side(probes, key, []), _cab_side(cabs, cab_extra), size, [], None)
     limit = int(math.floor(radius_m * 1000.0))
     return pairs.where(F.col("dist_mm") <= limit).select(

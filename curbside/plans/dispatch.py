@@ -38,9 +38,8 @@ def run_replay(spark: SparkSession, root: str, out: str | None = None, k: int =
     kwargs = {} if stretch_rounds is None else {"stretch_rounds": stretch_rounds}
     result = play_rounds(M.cab_pings(raw, with_seq=False), M.ride_requests(raw, with_seq=False),
                          k=k, **kwargs)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     result.assignments.withColumn("round_hour", M.round_hour(F.col("batch_id"))) \
-        .repartition("round_hour").sortWithinPartitions("batch_id") \
+        .hint("rebalance", "round_hour").sortWithinPartitions("round_hour", "batch_id") \
         .write.mode("overwrite").partitionBy("round_hour").parquet(os.path.join(out, "assignments"))
     result.history.write.mode("overwrite").parquet(os.path.join(out, "fleet_history"))
     M.rejected_messages(raw).withColumn("batch_id", M.round_of(F.col("kafka_ts"))) \

@@ -66,14 +66,15 @@ def land_records(decoded: DataFrame, out: str, raw_values: DataFrame | None = No
     inside it, and written with dynamic partition overwrite, so landing the
     same records again rewrites the same partitions with the same rows.
     """
-    spark = decoded.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     staged = decoded.withColumn("round_hour", M.round_hour(F.col("batch_id")))
+    # a rebalance, unlike a repartition, lets several tasks write one busy hour
     staged.where(F.col("reject_reason").isNull()).drop("value") \
-        .repartition("round_hour").sortWithinPartitions("batch_id") \
-        .write.mode("overwrite").partitionBy("round_hour").parquet(os.path.join(out, "trips"))
-    staged.where(F.col("reject_reason").isNotNull()).repartition("round_hour") \
-        .write.mode("overwrite").partitionBy("round_hour").parquet(os.path.join(out, "quarantine"))
+        .hint("rebalance", "round_hour").sortWithinPartitions("round_hour", "batch_id") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("round_hour").parquet(os.path.join(out, "trips"))
+    staged.where(F.col("reject_reason").isNotNull()).hint("rebalance", "round_hour") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("round_hour").parquet(os.path.join(out, "quarantine"))
 
 
 def read_landed(spark: SparkSession, out: str) -> DataFrame:

@@ -26,7 +26,6 @@ from pyspark.sql import Window
 
 from curbside.functions.lineage import cut_lineage
 from curbside.operators.rounds import FLEET, INPUT_SCHEMA, OUTPUT_SCHEMA, PING, REQUEST, play_stretch
-from curbside.sources.messages import cab_pings, ride_requests
 
 #: Rounds per stretch: two hours of 2-second rounds.  Longer stretches need
 #: fewer iterations (a cab's state rarely outlives two hours without a new
@@ -114,8 +113,7 @@ def stretch_length(pings: DataFrame, requests: DataFrame) -> int:
 
 
 def play_rounds(pings: DataFrame, requests: DataFrame, k: int = 10,
-                stretch_rounds: int | None = None,
-                max_iterations: int | None = None) -> ReplayResult:
+                stretch_rounds: int | None = None) -> ReplayResult:
     """Dispatch decoded pings and requests round by round from an empty fleet.
 
     ``pings``: kafka_partition, kafka_offset, cab_id, lat, lon, kafka_ts,
@@ -134,7 +132,6 @@ def play_rounds(pings: DataFrame, requests: DataFrame, k: int = 10,
     fleets = cut_lineage(_starting_fleets(events.where(F.col("kind") == PING), last_stretch))
     spark = events.sparkSession
     taken = spark.createDataFrame([], "stretch long, id string")
-    limit = max_iterations or (last_stretch + 2)
     iterations = 0
     played = None
     changed_stretches = None
@@ -153,7 +150,7 @@ def play_rounds(pings: DataFrame, requests: DataFrame, k: int = 10,
         ends = cut_lineage(ends)
         changed_stretches = _changed_stretches(ends, taken)
         taken = ends
-        if not changed_stretches or iterations >= limit:
+        if not changed_stretches:
             break
     return ReplayResult(_assignments(played), _history(pings, played), iterations)
 
@@ -207,10 +204,3 @@ def fleet_after(history: DataFrame, batch_id=None) -> DataFrame:
         live = (F.col("batch_id") <= F.lit(batch_id)) & (
             F.col("until_batch").isNull() | (F.col("until_batch") > F.lit(batch_id)))
     return history.where(live).select("cab_id", "lat", "lon", "batch_id")
-
-
-def replay_messages(raw: DataFrame, k: int = 10, stretch_rounds: int | None = None,
-                    max_iterations: int | None = None) -> ReplayResult:
-    """Decode the landed records and replay them; see :func:`play_rounds`."""
-    return play_rounds(cab_pings(raw, with_seq=False), ride_requests(raw, with_seq=False), k,
-                       stretch_rounds, max_iterations)

@@ -46,10 +46,11 @@ def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(path).drop("epoch")
 
 
-def latest_version(spark: SparkSession, path: str) -> int | None:
+def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
+    """The newest complete version; with ``below``, the newest older than that one."""
     done = [int(n.split("=", 1)[1]) for n in _children(spark, path)
             if n.startswith("version=") and _exists(spark, f"{path}/{n}/_SUCCESS")]
-    return max(done) if done else None
+    return max((v for v in done if below is None or v < below), default=None)
 
 
 def write_snapshot(df: DataFrame, path: str, version: int) -> None:
@@ -61,3 +62,9 @@ def read_snapshot(spark: SparkSession, path: str, schema: str, version: int | No
     if v is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{path}/version={v}")
+
+
+def read_before(spark: SparkSession, path: str, schema: str, version: int) -> DataFrame:
+    """The state that ``version`` builds on, also when that version was written before and is retried."""
+    before = latest_version(spark, path, below=version)
+    return spark.createDataFrame([], schema) if before is None else read_snapshot(spark, path, schema, before)

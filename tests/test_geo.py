@@ -4,7 +4,7 @@ from curbside.functions.geo import distance_mm
 
 # (from, to, expected dist_mm): hand-computed haversine cases, R = 6,371,008.8 m.
 CASES = [
-    ((40.730610, -73.935242), (40.716678619384766, -73.944473266601563), 1733460),
+    ((40.7519, -73.9812), (40.7713, -73.9577), 2927596),
     ((40.72, -73.99), (40.7235, -73.99), 389183),
     ((40.72, -73.99), (40.7237, -73.99), 411422),
     ((0.0, 179.999), (0.0, -179.999), 222390),
