@@ -16,7 +16,7 @@ import pyarrow as pa
 #: Bytes that separate words: space and the control characters tab to return.
 WHITE_SPACE = b" \t\n\v\f\r"
 #: Text handled at once; a longer single document is handled alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
