@@ -11,8 +11,11 @@ How the work is spread:
 * MinHash bands put similar classes into common buckets.  Within a bucket
   every class is compared with the bucket's smallest member (its *centre*)
   only, never all with all.
-* Two classes of one bucket that the centre doesn't connect are found by
-  their unusual shingles: ordered with those that the centre lacks first, two
+* Classes that the centre doesn't connect are compared with a few *helpers*,
+  other members of its buckets, which connects most of a large group of
+  copies that each differ a little from the centre.
+* Two classes of one bucket that are still in different groups are found by
+  their unusual shingles: ordered with those that helpers share last, two
   similar sets must agree somewhere in a short prefix of that order.  An
   equi-join on (centre, shingle) therefore finds every remaining pair.
 * Low bits of the minima, packed into four longs, estimate each such pair's
@@ -42,6 +45,8 @@ BITS, FIELDS = 2, 32
 #: Pairs whose estimated similarity lies this far below the threshold are not
 #: confirmed: five standard errors of the estimate.
 MARGIN = 0.19
+#: Members of a centre's buckets that its unconnected classes are compared with.
+HELPERS = 8
 
 SKETCH = ("doc_id long, n_shingles long, set_a long, set_b long, "
           "signature array<long>, bands array<long>")
@@ -179,28 +184,60 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         common = F.size(F.array_intersect("set_a", "set_b"))
         return pairs.withColumn("linked", 100 * common >= percent * (F.col("size_a") + F.col("size_b") - common))
 
-    # A class's rarest shingles, seen from its centre: those that the centre lacks come first.
-    prefix = F.col("size_a") - F.ceil(F.col("size_a") * percent / 100) + 1
-    ordered = F.concat(F.array_except("set_a", "set_b"), F.array_intersect("set_a", "set_b"))
-    tested = stored(paired(stars, "class_id", "centre").select(
-        "centre", "class_id", "linked", F.col("size_a").alias("size"),
-        F.when(F.col("more"), F.slice(ordered, F.lit(1), prefix.cast("int"))).alias("rare")), "near-duplicate-tested")
-
-    rare = tested.select("centre", "class_id", "size", "linked", F.posexplode("rare").alias("place", "shingle"))
-    left, right = rare.where("not linked").alias("l"), rare.alias("r")
+    tested = stored(paired(stars, "class_id", "centre").select("centre", "class_id", "linked", "more"),
+                    "near-duplicate-tested")
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The linked ones of ``pairs`` (a, b); signatures rule out clear misses before sets are fetched."""
+        for end in ("a", "b"):
+            pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("signature").alias(f"bits_{end}")), end)
+        near = estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN
+        return paired(pairs.where(near).select("a", "b"), "a", "b").where("linked").select("a", "b")
+
+    def grouped(links: DataFrame) -> DataFrame:
+        """Classes that share buckets with others than the centre, their group so far, and whether it is the centre's."""
+        groups = stored(connected_components(links), "near-duplicate-groups")
+        rows = tested.where("more")
+        for key in ("class_id", "centre"):
+            side = groups.select(F.col("node").alias(key), F.col("component").alias(f"group_of_{key}"))
+            rows = rows.join(side, key, "left").withColumn(f"group_of_{key}", F.coalesce(f"group_of_{key}", key))
+        return (rows.withColumn("joined", F.col("group_of_class_id") == F.col("group_of_centre"))
+                .select("centre", "class_id", "joined", F.col("group_of_class_id").alias("group")))
+
+    def ordered_pairs(x: str, y: str) -> list[Column]:
+        return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+
+    links = tested.where("linked").select(F.col("centre").alias("a"), F.col("class_id").alias("b"))
+    helpers = (tested.where("more").groupBy("centre", F.pmod(F.xxhash64("class_id"), F.lit(HELPERS)))
+               .agg(F.min("class_id").alias("helper")).select("centre", "helper"))
+    helped = grouped(links).where("not joined").join(helpers, "centre").where("class_id <> helper")
+    links = stored(links.union(confirmed(helped.select(*ordered_pairs("class_id", "helper")).distinct())),
+                   "near-duplicate-links")
+
+    # Shingles that helpers share are common around a centre; a class's others come first.
+    members_left = stored(grouped(links), "near-duplicate-members")
+    unsettled = members_left.where("not joined").select("centre").distinct()
+    common = (helpers.join(unsettled, "centre", "left_semi")
+              .join(sets.select(F.col("doc_id").alias("helper"), F.explode("shingles").alias("shingle")), "helper")
+              .groupBy("centre", "shingle").count().where("count > 1")
+              .groupBy("centre").agg(F.collect_list("shingle").alias("common")))
+    size = F.size("shingles")
+    prefix = (size - F.ceil(size * percent / 100) + 1).cast("int")
+    ordered = F.concat(F.array_except("shingles", "common"), F.array_intersect("shingles", "common"))
+    rare = (members_left.join(unsettled, "centre", "left_semi")
+            .join(sets.select(F.col("doc_id").alias("class_id"), "shingles"), "class_id")
+            .join(common, "centre", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
+            .select("centre", "class_id", size.alias("size"), "joined", "group",
+                    F.posexplode(F.slice(ordered, F.lit(1), prefix)).alias("place", "shingle")))
+    left, right = rare.where("not joined").alias("l"), rare.alias("r")
     rest = (left.join(right, (F.col("l.centre") == F.col("r.centre")) & (F.col("l.shingle") == F.col("r.shingle"))
-                      & (F.col("r.linked") | (F.col("l.class_id") < F.col("r.class_id")))
+                      & (F.col("l.group") != F.col("r.group"))
+                      & (F.col("r.joined") | (F.col("l.class_id") < F.col("r.class_id")))
                       # what can still be common from here on must reach the threshold
                       & ((100 + percent) * F.least(F.col("l.size") - F.col("l.place"), F.col("r.size") - F.col("r.place"))
                          >= percent * (F.col("l.size") + F.col("r.size"))))
-            .select(F.least("l.class_id", "r.class_id").alias("a"), F.greatest("l.class_id", "r.class_id").alias("b"))
-            .distinct())
-    for end in ("a", "b"):
-        rest = rest.join(sets.select(F.col("doc_id").alias(end), F.col("signature").alias(f"bits_{end}")), end)
-    rest = rest.where(estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN).select("a", "b")
-
-    links = (tested.where("linked").select(F.col("centre").alias("a"), F.col("class_id").alias("b"))
-             .union(paired(rest, "a", "b").where("linked").select("a", "b")))
+            .select(*ordered_pairs("l.class_id", "r.class_id")).distinct())
+    links = links.union(confirmed(rest))
     components = connected_components(links)
     found = (members.join(components, members.class_id == components.node, "left")
              .select("doc_id", F.coalesce("component", "class_id").alias("component_id")))
