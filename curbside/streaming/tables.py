@@ -40,10 +40,13 @@ def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: list | None
 
 
 def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All micro-batch outputs below ``path`` (empty when there are none)."""
+    """All micro-batch outputs below ``path`` (empty when there are none).
+
+    ``schema`` may name partition columns, among them ``epoch``.
+    """
     if not any(n.startswith("epoch=") for n in _children(spark, path)):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("epoch")
+    return spark.read.schema(schema).parquet(path).select(*spark.createDataFrame([], schema).columns)
 
 
 def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
