@@ -1,10 +1,11 @@
 """Toxicity scores for documents and their sentences, learned from document labels.
 
 Labels say whether a document is toxic, not where.  Each document is a bag of
-sentences; a sentence's score is a logistic model of its words, and the
-document's score is their noisy-or: the probability that at least one sentence
-is toxic.  Training the combined score against document labels teaches the
-model which sentences give the offence.
+sentences; a sentence's score is a logistic model of its words, and a document
+scores as its worst sentence does, or as a sentence without any learned word
+if that is more.  Training this score against document labels teaches the
+model which sentences give the offence.  Scores are not added up over
+sentences, as any text would then be toxic if only it were long enough.
 """
 
 from __future__ import annotations
@@ -73,7 +74,7 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _instances(chosen: np.ndarray):
-    """Sentences that have chosen features, and how many others each document has."""
+    """Of each document with words, the sentences that have chosen features."""
     index = np.full(PLACES, -1, np.int32)
     index[chosen] = np.arange(len(chosen))
 
@@ -89,11 +90,10 @@ def _instances(chosen: np.ndarray):
                     own = found[:, hit[sentence == s]].ravel() if len(hit) < 64 else found[
                         :, hit[np.searchsorted(sentence, s):np.searchsorted(sentence, s, side="right")]].ravel()
                     bags[rows[s]].append(own[own >= 0].tolist())
-                number = np.bincount(rows, minlength=j - i)
+                worded = np.unique(rows)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("toxic").slice(i, j - i),
-                    pa.array([int(n) - len(b) for n, b in zip(number, bags)], pa.int64()),
-                    pa.array(bags, pa.list_(pa.list_(pa.int32())))], names=["toxic", "others", "sentences"])
+                    batch.column("toxic").take(pa.array(i + worded)),
+                    pa.array([bags[k] for k in worded], pa.list_(pa.list_(pa.int32())))], names=["toxic", "sentences"])
 
     return rows
 
@@ -102,24 +102,24 @@ def _softplus(z: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, z)
 
 
-def _fit(toxic: np.ndarray, others: np.ndarray, bags: list, n_features: int, steps: int = 400
-         ) -> tuple[np.ndarray, float]:
-    """Weights and bias that make the noisy-or of sentence scores most likely to give the labels."""
+def _fit(toxic: np.ndarray, bags: list, n_features: int, steps: int = 400) -> tuple[np.ndarray, float]:
+    """Weights and bias that make the scores of the documents' worst sentences most likely to give the labels."""
     doc = np.array([d for d, sentences in enumerate(bags) for _ in sentences], np.int64)
+    heads = np.flatnonzero(np.diff(doc, prepend=-1))
     flat = [s for sentences in bags for s in sentences]
     sentence = np.repeat(np.arange(len(flat)), [len(s) for s in flat])
     feature = np.array([f for s in flat for f in s], np.int64)
-    weights, bias, y = np.zeros(n_features + 1), -6.0, toxic.astype(float)
-    weights[-1] = bias
+    weights, y = np.zeros(n_features + 1), toxic.astype(float)
+    weights[-1] = -6.0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
         z = np.bincount(sentence, weights[feature], minlength=len(flat)) + weights[-1]
-        clean = np.bincount(doc, _softplus(z), minlength=len(y)) + others * _softplus(weights[-1])  # -log P(not toxic)
-        clean = np.maximum(clean, 1e-9)
-        slope = (1 - y) - y / np.expm1(np.minimum(clean, 500))  # of the loss, by `clean`
-        each = slope[doc] / (1 + np.exp(-z))
-        gradient = np.append(np.bincount(feature, each[sentence], minlength=n_features),
-                             each.sum() + (slope * others).sum() / (1 + np.exp(-weights[-1]))) / len(y)
+        worst = np.full(len(y), weights[-1])
+        worst[doc[heads]] = np.maximum(np.maximum.reduceat(z, heads), weights[-1])
+        slope = np.exp(-_softplus(-worst)) - y  # of the loss, by `worst`
+        leads = z == worst[doc]
+        each = slope[doc] * leads / np.maximum(np.bincount(doc, leads, minlength=len(y)), 1)[doc]
+        gradient = np.append(np.bincount(feature, each[sentence], minlength=n_features), slope.sum()) / len(y)
         gradient[:-1] += 1e-5 * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient ** 2
         weights -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
@@ -153,8 +153,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_0
     chosen = np.sort(evidence["place"].to_numpy())
     if not len(chosen):
         return nothing
-    rows = texts.mapInArrow(_instances(chosen), "toxic int, others long, sentences array<array<int>>").toArrow()
-    weights, bias = _fit(rows["toxic"].to_numpy(), rows["others"].to_numpy(), rows["sentences"].to_pylist(), len(chosen))
+    rows = texts.mapInArrow(_instances(chosen), "toxic int, sentences array<array<int>>").toArrow()
+    weights, bias = _fit(rows["toxic"].to_numpy(), rows["sentences"].to_pylist(), len(chosen))
     table = np.zeros(PLACES, np.float32)
     table[chosen] = weights
     return ToxicityModel(table, bias)
@@ -171,16 +171,16 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         scores, sentences = [np.zeros(0)], []
         for i, j, data, bounds in ta.slices(texts):
             places, heads, rows, begin = _features(data, bounds)
-            total = np.zeros(j - i)
+            worst = np.full(j - i, -np.inf)
             offending: list[list[str]] = [[] for _ in range(j - i)]
             if len(heads):
                 z = np.add.reduceat(model.weights[places].sum(axis=0, dtype=np.float64), heads) + model.bias
-                total = np.bincount(rows, _softplus(z), minlength=j - i)
+                np.maximum.at(worst, rows, np.maximum(z, model.bias))
                 end = np.append(begin[1:], len(data))
                 for s in np.flatnonzero(z >= 0):
                     text = data[begin[s]:min(end[s], bounds[rows[s] + 1])].tobytes()
                     offending[rows[s]].append(text.decode("utf-8", "replace").strip())
-            scores.append(-np.expm1(-total))
+            scores.append(np.exp(-_softplus(-worst)))
             sentences += offending
         return pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), pa.array(sentences, pa.list_(pa.string()))],
                                           names=["score", "offending"])

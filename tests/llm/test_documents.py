@@ -152,6 +152,23 @@ def test_toxicity_learns_offending_sentences(spark):
     assert [r.s for r in odd.select(toxicity.toxicity(F.col("text"), model)["score"].alias("s")).collect()] == [0, 0, 0]
 
 
+def test_long_clean_texts_are_not_toxic(spark):
+    rng = random.Random(6)
+    plain = lambda: " ".join(rng.choice(["sun", "rain", "tree", "road", "house", "river"]) for _ in range(8))
+    rows = []
+    for i in range(600):
+        # made up for this test: "grumbleword" always offends, "perhapsword" is only more frequent in toxic texts
+        extra = (" grumbleword" if i % 4 == 0 else "") + (" perhapsword" if rng.random() < (0.6 if i % 4 == 0 else 0.2) else "")
+        rows.append((i, ". ".join([plain(), plain() + extra, plain()]), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    neutral, ordinary = "The sun is out. " * 100_000, "The sun is out perhapsword. " * 100_000
+    long = spark.createDataFrame([(1, neutral), (2, ordinary), (3, neutral + "A grumbleword.")], "doc_id long, text string")
+    found = {r.doc_id: r.t for r in long.select("doc_id", toxicity.toxicity(F.col("text"), model).alias("t")).collect()}
+    assert found[1].score < 0.5 and found[2].score < 0.5 and not found[1].offending and not found[2].offending
+    assert found[3].score >= 0.5 and found[3].offending == ["A grumbleword."]
+
+
 def test_benchmark_items_are_found_despite_edits(spark):
     rng = random.Random(4)
     text = lambda n: " ".join("".join(rng.choice("aeionrst") for _ in range(rng.randint(2, 7))) for _ in range(n))
