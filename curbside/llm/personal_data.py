@@ -41,7 +41,14 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}))")
+_ALPHANUMERIC = _LOCAL - frozenset("._%+-")
+#: Characters of an IBAN by country, without spaces.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC"}.items() for country in countries.split()}
 _NATIONAL_ID = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 
@@ -78,6 +85,28 @@ def _emails(text: str):
             yield start, free
 
 
+def _ibans(text: str):
+    """Account numbers; capitals and digits around them may look like a part of them.
+
+    The country's length is tried first, then every other end of a word, the
+    farthest first, as new countries join.
+    """
+    free = 0
+    for match in _IBAN.finditer(text):
+        start, run = match.start(), match[1]
+        if start < free:
+            continue
+        ends = []
+        for k in range(15, len(run) + 1):
+            if run[k - 1] != " " and text[start + k:start + k + 1] not in _ALPHANUMERIC:
+                account = run[:k].replace(" ", "")
+                if len(account) >= 15 and mod_97(account):
+                    ends.append((len(account) == IBAN_LENGTHS.get(run[:2]), start + k))
+        if ends:
+            free = max(ends)[1]
+            yield start, free
+
+
 def _proposals(text: str):
     """Spans that pass their kind's own rule."""
     for start, end in _emails(text):
@@ -94,9 +123,8 @@ def _proposals(text: str):
     for m in _PHONE.finditer(text):
         if 9 <= sum("0" <= c <= "9" for c in m[0]) <= 15:
             yield "phone", m.start(), m.end()
-    for m in _IBAN.finditer(text):
-        if mod_97(m[0].replace(" ", "")):
-            yield "iban", m.start(), m.end()
+    for start, end in _ibans(text):
+        yield "iban", start, end
     for m in _NATIONAL_ID.finditer(text):
         yield "national_id", m.start(), m.end()
 

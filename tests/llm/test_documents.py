@@ -127,6 +127,18 @@ def test_personal_data_spans():
     assert personal_data.redact(None) is None and personal_data.find_spans("9" * 200_000) == []
 
 
+@pytest.mark.parametrize("before, iban, after", [
+    # account numbers from the standard's public examples, in sentences made up for this test
+    ("", "DE89370400440532013000", " BIC COBADEFFXXX"), ("", "DE89 3704 0044 0532 0130 00", " 2024 EUR"),
+    ("IBAN ", "GB82 WEST 1234 5698 7654 32", " AND MORE"), ("REF AB12 ", "DE89370400440532013000", " BIC"),
+    ("", "NO9386011117947", " A B C D E F G H I J K L M N O P Q R S T"), ("", "DE89370400440532013000", ""),
+])
+def test_ibans_among_capitals_and_numbers(before, iban, after):
+    text = before + iban + after
+    assert [text[s.start:s.end] for s in personal_data.find_spans(text) if s.kind == "iban"] == [iban]
+    assert iban not in personal_data.redact(text)
+
+
 def test_redaction_keeps_rows_and_columns(docs):
     hidden = personal_data.redact_personal_data(docs)
     assert hidden.columns == docs.columns and hidden.count() == docs.count()
