@@ -18,13 +18,14 @@ How the work is spread:
   their unusual shingles: ordered with those that helpers share last, two
   similar sets must agree somewhere in a short prefix of that order.  An
   equi-join on (centre, shingle) therefore finds every remaining pair.
-* Low bits of the minima, packed into four longs, estimate each such pair's
+* Low bits of the minima, packed into longs, estimate each such pair's
   similarity by bit counts; clear misses go before any set is fetched.
 * Pairs that remain are confirmed on the full sets.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,9 +38,9 @@ from curbside.llm.components import connected_components
 from curbside.llm.id_filter import IdFilter, id_filter
 from curbside.llm.tables import read_table, stored
 
-#: Minima per band and bands.  A pair at similarity 0.85 shares no band with a
-#: probability of (1 - 0.85**6)**24, about 1 in 90,000; at 0.9, 1 in 60 million.
-ROWS, BANDS = 6, 24
+#: Minima per band, and the greatest probability that a pair just at the
+#: threshold shares no band.
+ROWS, MISSED = 6, 1 / 80_000
 #: Low bits kept of each minimum, and packed fields in a long.
 BITS, FIELDS = 2, 32
 #: Pairs whose estimated similarity lies this far below the threshold are not
@@ -68,8 +69,14 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> list[np.nd
     return sets
 
 
-def _sketches(words: int):
-    n = ROWS * BANDS
+def band_count(percent: int) -> int:
+    """Bands with which a pair at ``percent`` similarity is missed at most as often as ``MISSED``: 24 at 85, 38 at 80."""
+    alike = (percent / 100) ** ROWS
+    return 1 if alike >= 1 else math.ceil(math.log(MISSED) / math.log1p(-alike))
+
+
+def _sketches(words: int, n_bands: int):
+    n = ROWS * n_bands
     factors = (ta.random_values(n, 11) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     shifts = (ta.random_values(n, 13) >> np.uint64(32)).astype(np.uint32)
     band_factors = ta.random_values(ROWS, 17) | np.uint64(1)
@@ -82,7 +89,7 @@ def _sketches(words: int):
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
                 signature = np.zeros((j - i, longs), np.uint64)
-                bands = np.zeros((j - i, BANDS), np.uint64)
+                bands = np.zeros((j - i, n_bands), np.uint64)
                 prints = np.zeros((2, j - i), np.uint64)
                 if len(full):
                     flat = np.concatenate([sets[k] for k in full])
@@ -93,7 +100,7 @@ def _sketches(words: int):
                     minima = np.empty((n, len(full)), np.uint32)
                     for k in range(n):
                         np.minimum.reduceat(narrow * factors[k] + shifts[k], begin, out=minima[k])
-                    for band in range(BANDS):
+                    for band in range(n_bands):
                         rows = minima[band * ROWS:(band + 1) * ROWS].astype(np.uint64)
                         bands[full, band] = ta.mix((rows * band_factors[:, None]).sum(axis=0) + np.uint64(band))
                     low = ta.mix(minima.astype(np.uint64)) & np.uint64((1 << BITS) - 1)
@@ -104,7 +111,7 @@ def _sketches(words: int):
                     batch.column(0).slice(i, j - i), pa.array(sizes, pa.int64()),
                     pa.array(prints[0].view(np.int64)), pa.array(prints[1].view(np.int64)),
                     pa.ListArray.from_arrays(rows * longs, pa.array(signature.reshape(-1).view(np.int64))),
-                    pa.ListArray.from_arrays(rows * BANDS, pa.array(bands.reshape(-1).view(np.int64))),
+                    pa.ListArray.from_arrays(rows * n_bands, pa.array(bands.reshape(-1).view(np.int64))),
                 ], names=["doc_id", "n_shingles", "set_a", "set_b", "signature", "bands"])
 
     return sketch
@@ -125,7 +132,7 @@ def _sets(words: int, wanted: IdFilter):
     return sets
 
 
-def estimated_similarity(a: Column, b: Column, minima: int = ROWS * BANDS) -> Column:
+def estimated_similarity(a: Column, b: Column, minima: int) -> Column:
     """Jaccard similarity from packed b-bit signatures, corrected for chance agreement.
 
     Two unequal minima still agree in ``BITS`` bits once in ``2**BITS``.
@@ -156,7 +163,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     docs = docs.where("doc_id is not null")
-    sketches = stored(docs.mapInArrow(_sketches(words), SKETCH).dropDuplicates(["doc_id"]), "near-duplicate-sketches")
+    n_bands = band_count(percent)
+    sketches = stored(docs.mapInArrow(_sketches(words, n_bands), SKETCH).dropDuplicates(["doc_id"]), "near-duplicate-sketches")
     known = sketches.where("n_shingles > 0")
     same = ["set_a", "set_b", "n_shingles"]
     classes = known.groupBy(*same).agg(F.min("doc_id").alias("class_id"))
@@ -191,7 +199,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         """The linked ones of ``pairs`` (a, b); signatures rule out clear misses before sets are fetched."""
         for end in ("a", "b"):
             pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("signature").alias(f"bits_{end}")), end)
-        near = estimated_similarity(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - MARGIN
+        near = estimated_similarity(F.col("bits_a"), F.col("bits_b"), ROWS * n_bands) >= percent / 100 - MARGIN
         return paired(pairs.where(near).select("a", "b"), "a", "b").where("linked").select("a", "b")
 
     def grouped(links: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,6 +61,15 @@ def test_near_duplicates_are_all_found(docs, texts):
         i: (len(sets[i]), component[i], component[i] == i) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [70, 80, 85, 90, 100])
+def test_pairs_at_the_threshold_share_a_band(percent):
+    bands = near_duplicates.band_count(percent)
+    assert (1 - (percent / 100) ** near_duplicates.ROWS) ** bands <= 1 / 80_000
+    text = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["one two three four"])], names=["doc_id", "text"])
+    sketch = next(near_duplicates._sketches(3, bands)(iter([text])))
+    assert len(set(sketch.column("bands")[0].as_py())) == bands
+
+
 def test_near_duplicates_of_no_documents(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
