@@ -6,11 +6,16 @@ close to one diagonal (the same shift between text and item).  So documents
 are read once: regions with too few benchmark q-grams are passed over; in the
 others, shared q-grams are counted per item in overlapping bands of diagonals;
 and bands that reach the bound are aligned, within the band only.
+
+Short items share too few q-grams for that.  They are looked up as they stand,
+by a hash of every stretch of their length that begins and ends with a word.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +26,15 @@ from curbside.llm import text_arrays as ta
 from curbside.llm.tables import read_table
 
 Q = 8
-#: Shorter items say nothing about a document.
+#: Shorter items are found without edits only, as whole words.
 MIN_CHARS = 40
 #: Benchmark characters searched for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
 _TABLE_BITS = 22
 _LOWER = np.array([ord(chr(c).lower()) for c in range(256)], np.uint32)
+#: Scripts without spaces between words (Thai to Lao, Burmese, Khmer, kana, Han): a word may begin at any character.
+_UNSPACED = ((0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00),
+             (0x20000, 0x40000))
 _FACTORS = [np.uint64(int(f) | 1) for f in ta.random_values(4, 23)]
 
 
@@ -78,11 +86,60 @@ def banded_alignment(item: np.ndarray, text: np.ndarray, low: int, high: int, bu
     return int(cost[best]), int(ends[best])
 
 
+@cache
+def _joined() -> np.ndarray:
+    """By code point: whether it belongs to the same word as a neighbour of its kind."""
+    table = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x110000)])
+    for first, end in _UNSPACED:
+        table[first:end] = False
+    return table
+
+
+class _Phrases:
+    """Short benchmark items, by length."""
+
+    def __init__(self, ids: list[int], items: list[np.ndarray]):
+        self.by_length = []
+        lengths = np.array([len(c) for c in items], np.int64)
+        for length in np.unique(lengths).tolist():
+            own = np.flatnonzero(lengths == length)
+            starts = np.arange(len(own)) * length
+            hashes = self._hashes(np.concatenate([items[k] for k in own]), starts, starts + length)
+            order = np.argsort(hashes, kind="stable")
+            self.by_length.append((length, hashes[order], np.array(ids, object)[own[order]]))
+
+    @staticmethod
+    def _hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
+        return ta.span_hashes(codes.astype(np.uint32).view(np.uint8), 4 * starts, 4 * ends, sums=sums)
+
+    def search(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """``(row, item_id, start, end, 0)`` of every match in the rows."""
+        if not self.by_length or not len(codes):
+            return
+        border = np.ones(len(codes) + 1, bool)
+        inside = _joined()[codes]
+        border[1:-1] = ~(inside[1:] & inside[:-1])
+        border[bounds] = True
+        begin = np.flatnonzero(border[:-1])
+        row = np.searchsorted(bounds, begin, side="right") - 1
+        sums = ta.hash_sums(codes.astype(np.uint32).view(np.uint8))
+        for length, hashes, ids in self.by_length:
+            fits = np.flatnonzero(begin + length <= bounds[row + 1])
+            fits = fits[border[begin[fits] + length]]
+            found = self._hashes(codes, begin[fits], begin[fits] + length, sums)
+            left, right = (np.searchsorted(hashes, found, side=s) for s in ("left", "right"))
+            for k in np.flatnonzero(right > left):
+                start = int(begin[fits[k]]) - int(bounds[row[fits[k]]])
+                for item_id in ids[left[k]:right[k]]:
+                    yield int(row[fits[k]]), item_id, start, start + length, 0
+
+
 class _Index:
     """Q-grams of a block of benchmark items."""
 
     def __init__(self, ids: list[int], texts: list[str], max_error: float):
         self.ids, self.items, self.budgets, self.needed = [], [], [], []
+        short_ids, short = [], []
         for item_id, text in zip(ids, texts):
             raw = code_points(text.strip())
             codes, _, _ = normalised(raw, np.array([0, len(raw)]))
@@ -93,6 +150,10 @@ class _Index:
                 self.items.append(codes)
                 self.budgets.append(budget)
                 self.needed.append(m + 1 - Q * (budget + 1))
+            elif m:
+                short_ids.append(item_id)
+                short.append(codes)
+        self.phrases = _Phrases(short_ids, short)
         grams = [_qgrams(c) for c in self.items]
         self.grams = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(self.grams, kind="stable")
@@ -166,11 +227,12 @@ def _matches(index: _Index):
                 heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 raw = code_points(data.tobytes().decode("utf-8", "surrogatepass"))
                 codes, rows, origin = normalised(raw, heads[bounds])
-                found = list(index.search(codes, rows))
+                found = [(r, index.ids[k], s, e, edits) for r, k, s, e, edits in index.search(codes, rows)]
+                found += index.phrases.search(codes, rows)
                 origin = np.append(origin, len(raw))
                 yield pa.RecordBatch.from_arrays([
                     ids.take(pa.array([i + r for r, *_ in found], pa.int64())),
-                    pa.array([index.ids[k] for _, k, *_ in found], pa.int64()),
+                    pa.array([item_id for _, item_id, *_ in found], pa.int64()),
                     pa.array([int(origin[rows[r] + s] - heads[bounds[r]]) for r, _, s, _, _ in found], pa.int64()),
                     pa.array([int(origin[rows[r] + e - 1] + 1 - heads[bounds[r]]) for r, _, _, e, _ in found], pa.int64()),
                     pa.array([e for *_, e in found], pa.int32())], names=["doc_id", "item_id", "start", "end", "edits"])
@@ -185,7 +247,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_error: float =
     ``text``; other columns are ignored.  Case of Latin letters and the kind and amount
     of white space don't matter.  Up to ``max_error`` edits (characters
     changed, added or missing) per character of the item are accepted.  Items
-    of fewer than 40 characters, null ones included, are not searched for.
+    of fewer than 40 characters are found as whole words and without edits
+    only; null, empty and blank ones are not searched for.
 
     Returns one row per match: ``doc_id``, ``item_id``, ``start`` and ``end``
     in code points of the document, ``edits``.  Documents without a match,
@@ -193,7 +256,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_error: float =
     items each match for themselves.  The benchmark may have any size: each
     pass over the documents takes a block of it, of about 4 million characters.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(F.length("text") >= MIN_CHARS)
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + int(total) // BLOCK_CHARS
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("text is not null")

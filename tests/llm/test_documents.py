@@ -203,11 +203,22 @@ def test_benchmark_items_are_found_despite_edits(spark):
         rows.append((i, text(i) + "\n\n" + "".join(letters).upper().replace(" ", "  ") + " " + text(50)))
     found = benchmark_matches(spark.createDataFrame(rows, "doc_id long, text string"),
                               spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(20)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(20)] + [(103, 99)]
     for r in found:
         assert r.edits <= r.doc_id // 2
         if not r.edits:
-            assert " ".join(dict(rows)[r.doc_id][r.start:r.end].lower().split()) == items[r.item_id][1]
+            assert " ".join(dict(rows)[r.doc_id][r.start:r.end].lower().split()) == dict(items)[r.item_id]
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    items = [(1, "What is  7 x 8?"), (2, "tree"), (3, "Tree"), (4, " "), (5, ""), (6, None), (7, "你好吗"), (8, "x" * 39)]
+    docs = [(10, "He asked: what is 7\nx 8? Nobody knew."), (11, "trees, street, subtree"), (12, "“tree” tre"), (13, "e tree"),
+            (14, "他说你好吗然后"), (15, "x" * 40), (16, "é " + "X" * 39), (17, ""), (18, None), (19, "What is 7 x 9?")]
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1),
+                              spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.end, r.edits) for r in found) == [
+        (10, 1, 10, 24, 0), (12, 2, 1, 5, 0), (12, 3, 1, 5, 0), (13, 2, 2, 6, 0), (13, 3, 2, 6, 0),
+        (14, 7, 2, 5, 0), (16, 8, 2, 41, 0)]
 
 
 def test_without_drops_only_the_named_rows(docs, spark):
