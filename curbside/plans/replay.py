@@ -44,11 +44,15 @@ ASSIGNMENT_COLUMNS = ["req_partition", "req_offset", "batch_id", "cust_id", "pic
 
 @dataclass
 class ReplayResult:
-    """Outputs of a replay: one row per clean request, and the fleet history."""
+    """Outputs of a replay: one row per clean request, and the fleet history.
+
+    Both are read from ``played``; whoever caches it can release it.
+    """
 
     assignments: DataFrame
     history: DataFrame
     iterations: int
+    played: DataFrame
 
 
 def _events(pings: DataFrame, requests: DataFrame, stretch_rounds: int) -> DataFrame:
@@ -127,7 +131,7 @@ def play_rounds(pings: DataFrame, requests: DataFrame, k: int = 10,
     bounds = events.agg(F.max("stretch").alias("hi")).first()
     if bounds is None or bounds["hi"] is None:
         empty = events.sparkSession.createDataFrame([], OUTPUT_SCHEMA)
-        return ReplayResult(_assignments(empty), _history(pings, empty), 0)
+        return ReplayResult(_assignments(empty), _history(pings, empty), 0, empty)
     last_stretch = int(bounds["hi"])
     fleets = cut_lineage(_starting_fleets(events.where(F.col("kind") == PING), last_stretch))
     spark = events.sparkSession
@@ -152,7 +156,14 @@ def play_rounds(pings: DataFrame, requests: DataFrame, k: int = 10,
         taken = ends
         if not changed_stretches:
             break
-    return ReplayResult(_assignments(played), _history(pings, played), iterations)
+    return ReplayResult(_assignments(played), _history(pings, played), iterations, played)
+
+
+def play_at_once(pings: DataFrame, requests: DataFrame, k: int = 10) -> ReplayResult:
+    """Like :func:`play_rounds`, for the few records of a micro-batch: one task plays all rounds in one pass."""
+    events = _events(pings, requests, 1).withColumn("stretch", F.lit(0).cast("bigint"))
+    played = events.groupBy("stretch").applyInPandas(lambda rows: play_stretch(rows, k), OUTPUT_SCHEMA).persist()
+    return ReplayResult(_assignments(played), _history(pings, played), 1, played)
 
 
 def _changed_stretches(a: DataFrame, b: DataFrame) -> list:
