@@ -100,7 +100,7 @@ def start_cell_m(cabs: DataFrame, k: int) -> float:
     return min(max(side, 50.0), MAX_CHORD_M)
 
 
-def knn_join(probes: DataFrame, cabs: DataFrame, k: int, key: list,
+def knn_join(probes: DataFrame, cabs: DataFrame, k: int | Column, key: list,
              cab_extra: list | None = None, join_keys: list | None = None,
              pair_filter: Column | None = None, first_cell_m: float | None = None,
              approximate: bool = False, probe_extra: list | None = None,
@@ -111,7 +111,9 @@ def knn_join(probes: DataFrame, cabs: DataFrame, k: int, key: list,
     ``cab_id``, ``lat`` and ``lon``.  ``join_keys`` are extra columns both
     sides must share (such as a time bucket) and ``pair_filter`` a condition a
     pair must meet; cabs that fail it do not count for that probe.  A probe
-    gets ``min(k, qualifying cabs)`` rows.
+    gets ``min(k, qualifying cabs)`` rows.  ``k`` may be a column of ``key``.
+    A probe or cab may have several rows that differ in ``join_keys``, as long
+    as each pair meets once.
 
     With ``approximate`` a probe accepts its first ``k`` candidates as soon as
     it has them, skipping the proof that no nearer cab lies outside the cells
@@ -123,7 +125,7 @@ def knn_join(probes: DataFrame, cabs: DataFrame, k: int, key: list,
     n_cabs = cab_side.count()
     remaining = _probe_side(probes, key, join_keys + (probe_extra or []))
     size = first_cell_m or start_cell_m(cab_side.select(F.col("cab_lat").alias("lat"),
-                                                        F.col("cab_lon").alias("lon")), k)
+                                                        F.col("cab_lon").alias("lon")), k if isinstance(k, int) else 10)
     out = []
     by_probe = Window.partitionBy(*key)
     ordered = by_probe.orderBy("dist_mm", "cab_id")

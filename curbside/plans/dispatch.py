@@ -28,16 +28,17 @@ NOON_BATCH = 1772452800 // 2
 
 
 def run_replay(spark: SparkSession, root: str, out: str | None = None, k: int = 10,
-               stretch_rounds: int | None = None) -> str:
+               stretch_rounds: int | None = None, last_round: int | None = None) -> str:
     """Replay the message table and write its tables; returns the output folder.
 
-    Every table is overwritten as a whole, so a rerun leaves the same rows.
+    With ``last_round``, later rounds are left out.  Every table is overwritten as a whole, so a rerun leaves the same rows.
     """
     out = out or job_dir(spark, "replay_dispatch")
     raw = messages(spark, root)
     kwargs = {} if stretch_rounds is None else {"stretch_rounds": stretch_rounds}
-    result = play_rounds(M.cab_pings(raw, with_seq=False), M.ride_requests(raw, with_seq=False),
-                         k=k, **kwargs)
+    wanted = F.lit(True) if last_round is None else F.col("batch_id") <= last_round
+    result = play_rounds(M.cab_pings(raw, with_seq=False).where(wanted),
+                         M.ride_requests(raw, with_seq=False).where(wanted), k=k, **kwargs)
     result.assignments.withColumn("round_hour", M.round_hour(F.col("batch_id"))) \
         .hint("rebalance", "round_hour").sortWithinPartitions("round_hour", "batch_id") \
         .write.mode("overwrite").partitionBy("round_hour").parquet(os.path.join(out, "assignments"))
@@ -52,12 +53,28 @@ def _tables(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
             spark.read.parquet(os.path.join(out, "fleet_history")))
 
 
+def replay_tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Assignments and fleet history of a new replay."""
+    return _tables(spark, run_replay(spark, root))
+
+
 def replay_dispatch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One row per clean ride request with the cab it got in the replay (null if none)."""
     assignments, _ = _tables(spark, run_replay(spark, root, out))
     return assignments.select(*ASSIGNMENT_COLUMNS)
 
 
+def replay_dispatch_stretches(spark: SparkSession, root: str) -> DataFrame:
+    """How the parallel replay converges: per iteration, stretches played and cab flags that changed.
+
+    The last iteration changes none.
+    """
+    raw = messages(spark, root)
+    progress = play_rounds(M.cab_pings(raw, with_seq=False), M.ride_requests(raw, with_seq=False)).progress
+    return spark.createDataFrame([(i, *step) for i, step in enumerate(progress, 1)],
+                                 "iteration int, stretches_played long, changed_flags long")
+
+
 def final_fleet(spark: SparkSession, root: str) -> DataFrame:
     """Cabs still free after the last round, at their last ping."""
     _, history = _tables(spark, run_replay(spark, root))
@@ -65,8 +82,8 @@ def final_fleet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fleet_at_batch(spark: SparkSession, root: str, batch_id: int = NOON_BATCH) -> DataFrame:
-    """Cabs free right after round ``batch_id``, read from the fleet history."""
-    _, history = _tables(spark, run_replay(spark, root))
+    """Cabs free right after round ``batch_id``; later rounds are not played."""
+    _, history = _tables(spark, run_replay(spark, root, last_round=batch_id))
     return fleet_after(history, batch_id)
 
 

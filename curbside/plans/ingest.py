@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.session import job_dir
@@ -95,3 +95,31 @@ def ingest_messages(spark: SparkSession, root: str, out: str | None = None) -> D
     decoded = M.decoded_with_values(raw).withColumn("batch_id", M.round_of(F.col("kafka_ts")))
     land_records(decoded, out)
     return read_landed(spark, out)
+
+
+#: Offsets are looked at in blocks of this many, so a busy partition's records spread over tasks.
+OFFSET_BLOCK = 1 << 16
+
+
+def landed_offset_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Unbroken runs of landed offsets per topic partition, with what is missing before each.
+
+    Runs are found within blocks of offsets; only these runs, at least one per
+    block, are then put together across a partition.
+    """
+    part = ["topic", "kafka_partition"]
+    records = _raw(spark, root).groupBy(*part, "kafka_offset").agg(
+        F.min("kafka_ts").alias("ts"), (F.count("*") - 1).alias("copies"))
+    block = F.floor(F.col("kafka_offset") / OFFSET_BLOCK)
+    # along a run, offsets and row numbers rise together
+    run = F.col("kafka_offset") - F.row_number().over(Window.partitionBy(*part, block).orderBy("kafka_offset"))
+    pieces = records.withColumn("block", block).withColumn("run", run).groupBy(*part, "block", "run").agg(
+        F.min(F.struct("kafka_offset", "ts")).alias("start"), F.max(F.struct("kafka_offset", "ts")).alias("end"), F.sum("copies").alias("copies"))
+    order = Window.partitionBy(*part).orderBy("start.kafka_offset")
+    gap = F.col("start.kafka_offset") - F.coalesce(F.lag("end.kafka_offset").over(order), F.lit(-1)) - 1
+    first = (gap > 0) | (F.row_number().over(order) == 1)
+    runs = pieces.withColumn("gap", gap).withColumn("run", F.sum(first.cast("int")).over(order))
+    return runs.groupBy(*part, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("gap").alias("missing_before"),
+                                          F.sum("copies").alias("copies")).select(
+        *part, F.col("start.kafka_offset").alias("first_offset"), F.col("end.kafka_offset").alias("last_offset"),
+        F.col("start.ts").alias("first_ts"), F.col("end.ts").alias("last_ts"), "missing_before", "copies")

@@ -140,7 +140,8 @@ def import_assignment_docs(spark: SparkSession, root: str, out: str | None = Non
     path = os.path.join(out, "assignments")
     rows.write.mode("overwrite").partitionBy("batch_id").parquet(path)
     back = spark.read.parquet(path)
-    return back.select("doc_id", "assigned_at", "batch_id", "cust_id", "pickup_lat", "pickup_lon",
+    # partition values come back as the narrowest type that holds them
+    return back.select("doc_id", "assigned_at", F.col("batch_id").cast("bigint").alias("batch_id"), "cust_id", "pickup_lat", "pickup_lon",
                        "dropoff_lat", "dropoff_lon", "cab_id", "cab_lat", "cab_lon", "dist_mm")
 
 

@@ -18,7 +18,7 @@ Each iteration is checkpointed to the shared folder.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,6 +53,8 @@ class ReplayResult:
     history: DataFrame
     iterations: int
     played: DataFrame
+    #: Per iteration, the stretches it played and the cabs whose starting flags it changed.
+    progress: list[tuple[int, int]] = field(default_factory=list)
 
 
 def _events(pings: DataFrame, requests: DataFrame, stretch_rounds: int) -> DataFrame:
@@ -138,25 +140,28 @@ def play_rounds(pings: DataFrame, requests: DataFrame, k: int = 10,
     taken = spark.createDataFrame([], "stretch long, id string")
     iterations = 0
     played = None
-    changed_stretches = None
+    changed_stretches = {}
+    progress = []
     while True:
         iterations += 1
         if played is None:
             played = cut_lineage(_play(events, fleets, taken, k))
         else:
             # Only stretches whose starting flags changed are played again.
-            redo = F.col("stretch").isin(changed_stretches)
+            redo = F.col("stretch").isin(list(changed_stretches))
             fresh = _play(events.where(redo), fleets.where(redo), taken.where(redo), k)
             played = cut_lineage(played.where(~redo).unionByName(fresh))
         ends = (played.where((F.col("row_kind") == "state") & F.col("taken"))
                 .select((F.col("stretch") + 1).alias("stretch"), F.col("cab_id").alias("id"))
                 .where(F.col("stretch") <= last_stretch))
         ends = cut_lineage(ends)
+        n_played = len(changed_stretches) or events.select("stretch").distinct().count()
         changed_stretches = _changed_stretches(ends, taken)
+        progress.append((n_played, sum(changed_stretches.values())))
         taken = ends
         if not changed_stretches:
             break
-    return ReplayResult(_assignments(played), _history(pings, played), iterations, played)
+    return ReplayResult(_assignments(played), _history(pings, played), iterations, played, progress)
 
 
 def play_at_once(pings: DataFrame, requests: DataFrame, k: int = 10) -> ReplayResult:
@@ -166,16 +171,16 @@ def play_at_once(pings: DataFrame, requests: DataFrame, k: int = 10) -> ReplayRe
     return ReplayResult(_assignments(played), _history(pings, played), 1, played)
 
 
-def _changed_stretches(a: DataFrame, b: DataFrame) -> list:
-    """Stretches whose starting flags differ between two flag tables.
+def _changed_stretches(a: DataFrame, b: DataFrame) -> dict[int, int]:
+    """Stretches whose starting flags differ between two flag tables, with the number of cabs concerned.
 
     One aggregation; the result holds at most one value per stretch, so it is
     small enough to bring to the driver.
     """
     both = a.withColumn("_w", F.lit(1)).unionByName(b.withColumn("_w", F.lit(2)))
     diff = (both.groupBy("stretch", "id").agg(F.sum("_w").alias("_w"))
-            .where(F.col("_w") != 3).select("stretch").distinct())
-    return sorted(r["stretch"] for r in diff.collect())
+            .where(F.col("_w") != 3).groupBy("stretch").count())
+    return {r["stretch"]: r["count"] for r in diff.orderBy("stretch").collect()}
 
 
 def _assignments(played: DataFrame) -> DataFrame:
