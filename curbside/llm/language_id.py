@@ -31,6 +31,8 @@ PROFILE = 400
 UNDETERMINED = "und"
 #: The best n-grams of a language are first chosen within this many groups of them.
 GROUPS = 64
+#: Characters whose n-grams are counted at once, which bounds a task's memory.
+LETTERS = 1 << 19
 
 
 @cache
@@ -39,22 +41,39 @@ def _letters() -> np.ndarray:
 
 
 def _grams(letters: np.ndarray) -> np.ndarray:
-    """All n-grams of one to three characters; 0 stands for the border of a word and is never in the middle."""
+    """The n-grams of one to three characters that begin before the last two of ``letters``.
+
+    0 stands for the border of a word and is never in an n-gram's middle.
+    """
+    letters = letters.astype(np.int64)
     a, b, c = letters[:-2], letters[1:-1], letters[2:]
     two = (a << np.int64(21) | b)[(a | b) > 0]
     three = (a << np.int64(42) | b << np.int64(21) | c)[(b > 0) & ((a | c) > 0)]
     # the two highest bits tell n-grams of different lengths apart
-    return np.concatenate([letters[letters > 0], two | np.int64(1) << 62, three | np.int64(-1) << 63])
+    return np.concatenate([a[a > 0], two | np.int64(1) << 62, three | np.int64(-1) << 63])
+
+
+def _gram_counts(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of texts given as :func:`_row_letters` gives them, in order, and how often each occurs."""
+    letters = np.concatenate([*parts, np.zeros(2, np.uint32)])
+    grams, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for start in range(0, len(letters) - 2, LETTERS):
+        new, times = np.unique(_grams(letters[start:start + LETTERS + 2]), return_counts=True)
+        if len(grams):
+            new, same = np.unique(np.concatenate([grams, new]), return_inverse=True)
+            times = np.bincount(same, np.concatenate([counts, times])).astype(np.int64)
+        grams, counts = new, times
+    return grams, counts
 
 
 def _row_letters(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """Row number and lower-case characters of each text, with one 0 between words and at both ends."""
     for i, _, data, bounds in ta.slices(pc.utf8_lower(column.cast(pa.large_string()))):
-        points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32).astype(np.int64)
+        points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
         heads = np.append(0, np.cumsum((data & 0xC0) != 0x80))[bounds]
-        points = np.where(_letters()[points], points, 0)
+        points = np.where(_letters()[points], points, np.uint32(0))
         for row, (start, end) in enumerate(zip(heads[:-1], heads[1:]), i):
-            own = np.zeros(end - start + 2, np.int64)
+            own = np.zeros(end - start + 2, np.uint32)
             own[1:-1] = points[start:end]
             yield row, own[np.append(True, (own[1:] > 0) | (own[:-1] > 0))]
 
@@ -66,7 +85,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, letters in _row_letters(batch.column("text")):
             texts.setdefault(languages[row], []).append(letters)
         for language, parts in texts.items():
-            grams, counts = np.unique(_grams(np.concatenate([*parts, np.zeros(2, np.int64)])), return_counts=True)
+            grams, counts = _gram_counts(parts)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(grams), pa.string()), pa.array(grams), pa.array(counts)],
                                              names=["lang", "gram", "n"])
 
@@ -105,7 +124,7 @@ def learn_languages(docs: DataFrame, length: int = PROFILE) -> LanguageProfiles:
 
 def _nearest(letters: np.ndarray, profiles: LanguageProfiles) -> tuple[str, float]:
     """The language with the smallest out-of-place distance, and 1 less that distance's share of the greatest."""
-    grams, counts = np.unique(_grams(letters), return_counts=True)
+    grams, counts = _gram_counts([letters])
     if not len(grams) or not profiles.languages:
         return UNDETERMINED, 0.0
     order = np.argsort(-counts, kind="stable")[:profiles.length]

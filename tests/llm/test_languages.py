@@ -46,6 +46,13 @@ def test_profiles_hold_the_most_frequent_ngrams(learned):
     assert [by_number[learned.grams[i]] for i in np.argsort(places)[:30]] == best
 
 
+def test_counts_do_not_depend_on_how_letters_are_cut(monkeypatch):
+    letters = np.random.default_rng(1).integers(0, 5, 1000).astype(np.uint32)
+    whole = language_id._gram_counts([letters])
+    monkeypatch.setattr(language_id, "LETTERS", 7)
+    assert all((a == b).all() for a, b in zip(whole, language_id._gram_counts([letters[:300], letters[300:]])))
+
+
 def test_odd_texts(spark, learned):
     rows = [(0, None), (1, ""), (2, "123 !? \n"), (3, "Die Katze"), (4, "the " * 50_000), (5, "x" * 200_000), (6, "Château"), (7, "日本語"), (8, "Die Katze")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
