@@ -13,7 +13,7 @@ the stretch's pings and ride requests, it plays the rounds in order:
 4. taken cabs leave the fleet until they ping again.
 
 Spark calls it per stretch through ``applyInPandas``; the jobs in
-:mod:`curbside.plans.replay` and :mod:`curbside.streaming.dispatch` decide which
+:mod:`curbside.plans.replay` and :mod:`curbside.streaming.dispatcher` decide which
 rows form a stretch and what its starting fleet is.
 """
 
