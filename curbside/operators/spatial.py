@@ -118,12 +118,31 @@ def knn_join(probes: DataFrame, cabs: DataFrame, k: int | Column, key: list,
     With ``approximate`` a probe accepts its first ``k`` candidates as soon as
     it has them, skipping the proof that no nearer cab lies outside the cells
     searched; results may then miss a few true neighbours.
+
+    Probes at one point have the same neighbours, so each point is searched
+    once, unless ``k``, ``join_keys``, ``pair_filter`` or ``probe_extra`` tell
+    its probes apart.
     """
     cab_extra = cab_extra or []
-    join_keys = join_keys or []
+    if isinstance(k, int) and not join_keys and pair_filter is None and not probe_extra:
+        found = _widening_search(probes.select("lat", "lon").distinct(), cabs, k, ["lat", "lon"], cab_extra, [], None,
+                                 first_cell_m, approximate, [], global_pair_budget)
+        # one row per point, so that a point with very many probes can be split by the join
+        lists = found.groupBy("lat", "lon").agg(F.collect_list(F.struct(
+            "rank", "cab_id", "cab_lat", "cab_lon", *cab_extra, "dist_mm")).alias("_near"))
+        return probes.select(*key, F.col("lat").alias("_lat"), F.col("lon").alias("_lon")).join(
+            lists.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}), ["_lat", "_lon"]).select(*key, F.inline("_near"))
+    return _widening_search(probes, cabs, k, key, cab_extra, join_keys or [], pair_filter, first_cell_m, approximate,
+                            probe_extra or [], global_pair_budget)
+
+
+def _widening_search(probes: DataFrame, cabs: DataFrame, k: int | Column, key: list, cab_extra: list, join_keys: list,
+                     pair_filter: Column | None, first_cell_m: float | None, approximate: bool, probe_extra: list,
+                     global_pair_budget: int) -> DataFrame:
+    """The search of :func:`knn_join`, level by level."""
     cab_side = cut_lineage(_cab_side(cabs, cab_extra + join_keys))
     n_cabs = cab_side.count()
-    remaining = _probe_side(probes, key, join_keys + (probe_extra or []))
+    remaining = _probe_side(probes, key, join_keys + probe_extra)
     size = first_cell_m or start_cell_m(cab_side.select(F.col("cab_lat").alias("lat"),
                                                         F.col("cab_lon").alias("lon")), k if isinstance(k, int) else 10)
     out = []

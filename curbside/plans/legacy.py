@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.geo import distance_mm
@@ -25,17 +25,25 @@ def _finite(c):
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) < F.lit(float("inf")))
 
 
+def usable_point(lat: Column, lon: Column) -> Column:
+    """Whether both coordinates are known, finite and in range; never null."""
+    return F.coalesce(_finite(lat) & _finite(lon) & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0), F.lit(False))
+
+
 def _cab_docs(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "cab_docs")
     lat, lon = F.col("cab_location.lat"), F.col("cab_location.lon")
-    counts = (F.col("cab_location").isNotNull() & _finite(lat) & _finite(lon)
-              & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0))
     return docs.select("doc_id", F.trim("cab_id").alias("cab_id"), F.col("cab_id").alias("stored_cab_id"),
                        lat.alias("lat"), lon.alias("lon"),
-                       F.coalesce(counts, F.lit(False)).alias("counts"),
+                       usable_point(lat, lon).alias("counts"),
                        utc_text_to_timestamp(F.col("doc_id")).alias("stored_at"))
 
 
+def counting_cab_docs(spark: SparkSession, root: str) -> DataFrame:
+    """Documents of the old cab index with a usable location, and when each was stored."""
+    return _cab_docs(spark, root).where("counts").select("doc_id", "cab_id", "lat", "lon", "stored_at")
+
+
 def compact_cab_index(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """One current document per cab: its newest doc with a usable location.
 
