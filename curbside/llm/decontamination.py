@@ -5,10 +5,12 @@ still shares at least ``m + 1 - q * (k + 1)`` runs of q characters with it, all
 close to one diagonal (the same shift between text and item).  So documents
 are read once: regions with too few benchmark q-grams are passed over; in the
 others, shared q-grams are counted per item in overlapping bands of diagonals;
-and bands that reach the bound are aligned, within the band only.
+and bands that reach the bound are aligned, within the band only.  Each item
+gets the longest q with which a match still shares a fair part of its q-grams.
 
-Short items share too few q-grams for that.  They are looked up as they stand,
-by a hash of every stretch of their length that begins and ends with a word.
+One edit can turn a short question into another, so short items are looked up
+as they stand, by a hash of every stretch of their length that begins and ends
+with a word.
 """
 
 from __future__ import annotations
@@ -25,12 +27,16 @@ from pyspark.sql import functions as F
 from curbside.llm import text_arrays as ta
 from curbside.llm.tables import read_table
 
-Q = 8
-#: Shorter items are found without edits only, as whole words.
-MIN_CHARS = 40
+#: Characters in the longest q-grams.
+MAX_Q = 8
+#: A match shares at least this part of an item's q-grams.
+SHARED = 0.15
+#: Most edits per character that leave a match recognisable.
+MAX_ERROR = 0.4
 #: Benchmark characters searched for in one pass over the documents.
 BLOCK_CHARS = 4_000_000
-_TABLE_BITS = 22
+#: At most this many times ``5 ** q`` characters are searched for together: short q-grams are everywhere.
+CHARS_PER_GRAM = 16
 _LOWER = np.array([ord(chr(c).lower()) for c in range(256)], np.uint32)
 #: Scripts without spaces between words (Thai to Lao, Burmese, Khmer, kana, Han): a word may begin at any character.
 _UNSPACED = ((0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00),
@@ -53,14 +59,22 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _qgrams(codes: np.ndarray) -> np.ndarray:
-    """A hash of the eight characters from each position on."""
-    h = codes.astype(np.uint64)
-    for step, factor in zip((1, 2, 4), _FACTORS):
-        h = h[:-step] * factor + h[step:] if len(h) > step else h[:0]
+def _qgrams(codes: np.ndarray, q: int) -> np.ndarray:
+    """A hash of the ``q`` characters from each position on."""
+    h, length = codes.astype(np.uint64), 1
+    for factor in _FACTORS[:3]:
+        step = min(length, q - length)  # two runs, which may overlap, make a longer one
+        if step:
+            h = h[:-step] * factor + h[step:] if len(h) > step else h[:0]
+            length += step
     return h * _FACTORS[3]
 
 
+def gram_length(chars: int, budget: int) -> int:
+    """The longest q with which an item of ``chars`` characters and ``budget`` edits still shares enough q-grams."""
+    return next(q for q in range(MAX_Q, 0, -1) if q == 1 or chars + 1 - q * (budget + 1) >= SHARED * chars)
+
+
 def banded_alignment(item: np.ndarray, text: np.ndarray, low: int, high: int, budget: int) -> tuple[int, int]:
     """Fewest edits that turn ``item`` into some stretch of ``text``, and that stretch's end.
 
@@ -135,44 +149,34 @@ class _Phrases:
 
 
 class _Index:
-    """Q-grams of a block of benchmark items."""
-
-    def __init__(self, ids: list[int], texts: list[str], max_error: float):
-        self.ids, self.items, self.budgets, self.needed = [], [], [], []
-        short_ids, short = [], []
-        for item_id, text in zip(ids, texts):
-            raw = code_points(text.strip())
-            codes, _, _ = normalised(raw, np.array([0, len(raw)]))
-            m = len(codes)
-            if m >= MIN_CHARS:
-                budget = int(min(max_error * m, (0.85 * m - Q + 1) / Q))
-                self.ids.append(item_id)
-                self.items.append(codes)
-                self.budgets.append(budget)
-                self.needed.append(m + 1 - Q * (budget + 1))
-            elif m:
-                short_ids.append(item_id)
-                short.append(codes)
-        self.phrases = _Phrases(short_ids, short)
-        grams = [_qgrams(c) for c in self.items]
-        self.grams = np.concatenate([*grams, np.zeros(0, np.uint64)])
+    """Q-grams of some benchmark items, for one q."""
+
+    def __init__(self, q: int, entries: list[tuple[int, np.ndarray, int]]):
+        self.q = q
+        self.ids, self.items, self.budgets = map(list, zip(*entries))
+        self.needed = [len(c) + 1 - q * (budget + 1) for _, c, budget in entries]
+        grams = [_qgrams(c, q) for c in self.items]
+        self.grams = np.concatenate(grams)
         order = np.argsort(self.grams, kind="stable")
         self.grams = self.grams[order]
         self.item = np.repeat(np.arange(len(grams)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([*map(np.arange, map(len, grams)), np.zeros(0, int)]).astype(np.int64)[order]
-        self.known = np.zeros(1 << _TABLE_BITS, bool)
-        self.known[self.grams >> np.uint64(64 - _TABLE_BITS)] = True
+        self.place = np.concatenate([*map(np.arange, map(len, grams))]).astype(np.int64)[order]
+        # eight or more places for each q-gram, so that few others pass
+        bits = len(self.grams).bit_length() + 3
+        self.shift = np.uint64(64 - bits)
+        self.known = np.zeros(1 << bits, bool)
+        self.known[self.grams >> self.shift] = True
         # in any match, some stretch of `window` characters holds at least `dense` known q-grams
-        reach = np.array([len(c) + b for c, b in zip(self.items, self.budgets)] or [1])
+        reach = np.array([len(c) + b for c, b in zip(self.items, self.budgets)])
         self.window, self.reach = int(reach.min()), int(reach.max())
-        self.dense = int(min(np.ceil(n / np.ceil(r / self.window)) for n, r in zip(self.needed, reach))) if self.items else 1
+        self.dense = int(min(np.ceil(n / np.ceil(r / self.window)) for n, r in zip(self.needed, reach)))
 
     def search(self, codes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """``(row, item, start, end, edits)`` of every match in the rows."""
-        grams = _qgrams(codes)
-        if not len(grams) or not self.items:
+        grams = _qgrams(codes, self.q)
+        if not len(grams):
             return
-        hit = self.known[grams >> np.uint64(64 - _TABLE_BITS)]
+        hit = self.known[grams >> self.shift]
         total = np.concatenate([[0], np.cumsum(hit, dtype=np.int32)])
         until = np.minimum(np.arange(len(grams)) + self.window, len(grams))
         dense = np.concatenate([[0], np.cumsum(total[until] - total[:-1] >= self.dense, dtype=np.int32)])
@@ -219,7 +223,28 @@ class _Index:
                 yield row, i, end - back, end, edits
 
 
-def _matches(index: _Index):
+def _indexes(ids: list[int], texts: list[str], max_error: float, min_chars: int) -> tuple[list[_Index], _Phrases]:
+    """Indexes of the items to find despite edits, and of those to find as they stand."""
+    by_q: dict[int, list] = {}
+    short_ids, short = [], []
+    for item_id, text in zip(ids, texts):
+        raw = code_points(text.strip())
+        codes, _, _ = normalised(raw, np.array([0, len(raw)]))
+        if len(codes) >= max(min_chars, 1):
+            budget = int(max_error * len(codes) + 1e-9)
+            by_q.setdefault(gram_length(len(codes), budget), []).append((item_id, codes, budget))
+        elif len(codes):
+            short_ids.append(item_id)
+            short.append(codes)
+    found = []
+    for q, entries in sorted(by_q.items()):
+        entries.sort(key=lambda e: len(e[1]))  # similar lengths make a sharper first filter
+        ends = np.cumsum([len(codes) for _, codes, _ in entries]) // (CHARS_PER_GRAM * 5 ** q)
+        found += [_Index(q, [entries[i] for i in np.flatnonzero(ends == part)]) for part in np.unique(ends)]
+    return found, _Phrases(short_ids, short)
+
+
+def _matches(indexes: list[_Index], phrases: _Phrases):
     def matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0)
@@ -227,8 +252,8 @@ def _matches(index: _Index):
                 heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 raw = code_points(data.tobytes().decode("utf-8", "surrogatepass"))
                 codes, rows, origin = normalised(raw, heads[bounds])
-                found = [(r, index.ids[k], s, e, edits) for r, k, s, e, edits in index.search(codes, rows)]
-                found += index.phrases.search(codes, rows)
+                found = [(r, index.ids[k], s, e, edits) for index in indexes for r, k, s, e, edits in index.search(codes, rows)]
+                found += phrases.search(codes, rows)
                 origin = np.append(origin, len(raw))
                 yield pa.RecordBatch.from_arrays([
                     ids.take(pa.array([i + r for r, *_ in found], pa.int64())),
@@ -240,14 +265,15 @@ def _matches(index: _Index):
     return matches
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_error: float = 0.1) -> DataFrame:
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_error: float = 0.1, min_chars: int = 40) -> DataFrame:
     """Places in documents that hold a whole benchmark item, give or take some edits.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored.  Case of Latin letters and the kind and amount
     of white space don't matter.  Up to ``max_error`` edits (characters
-    changed, added or missing) per character of the item are accepted.  Items
-    of fewer than 40 characters are found as whole words and without edits
+    changed, added or missing) per character of the item are accepted, rounded
+    down; at most 0.4, beyond which a ValueError is raised.  Items of fewer
+    than ``min_chars`` characters are found as whole words and without edits
     only; null, empty and blank ones are not searched for.
 
     Returns one row per match: ``doc_id``, ``item_id``, ``start`` and ``end``
@@ -256,6 +282,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_error: float =
     items each match for themselves.  The benchmark may have any size: each
     pass over the documents takes a block of it, of about 4 million characters.
     """
+    if not 0 <= max_error <= MAX_ERROR:
+        raise ValueError(f"max_error must lie between 0 and {MAX_ERROR}, not {max_error}")
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + int(total) // BLOCK_CHARS
@@ -263,8 +291,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, max_error: float =
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).toArrow()
-        index = _Index(rows["item_id"].to_pylist(), rows["text"].to_pylist(), max_error)
-        part = texts.mapInArrow(_matches(index), "doc_id long, item_id long, start long, end long, edits int")
+        indexes = _indexes(rows["item_id"].to_pylist(), rows["text"].to_pylist(), max_error, min_chars)
+        part = texts.mapInArrow(_matches(*indexes), "doc_id long, item_id long, start long, end long, edits int")
         found = part if found is None else found.union(part)
     return found
 
