@@ -34,7 +34,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: Characters whose class no Unicode version has changed; other texts, and
 #: those that may name a special token, take the slower tokenizer.
 UNSETTLED = re.compile("<\\||[^\t\n\r\x20-\x7e¡-ɏΑ-ΡΣ-ϿЀ-ҁ‐-‧€]")
-#: Pieces of one length are ranked in this many groups.
+#: Pieces of one length, if shorter than a sequence, are ranked in this many groups.
 RANK_GROUPS = 32
 
 
@@ -181,6 +181,10 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
                     .mapInArrow(_pieces(folder, capacity, end_id, with_ids), schema)
                     .withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(RANK_GROUPS)).cast("int")),
                     "packing-pieces")
+    # a full piece is a sequence of its own, so the many that long texts yield need no rank
+    full = pieces.where(F.col("length") == capacity).drop("part").select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.where(F.col("length") < capacity)
     # at most capacity * RANK_GROUPS rows, however many documents there are
     groups = pieces.groupBy("length", "part").count().orderBy("length", "part").toArrow().to_pandas()
     counts = groups.groupby("length")["count"]
@@ -190,7 +194,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, capacity:
     rank = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "piece", "ids_crc32"))
     ranked = (pieces.withColumn("rank", rank.cast("long")).join(F.broadcast(before), ["length", "part"])
               .select(*[c for c in pieces.columns if c != "part"], (F.col("before") + F.col("rank") - 1).alias("rank")))
-    return ranked.mapInArrow(_places(plan), schema + ", sequence_id long, offset long")
+    return ranked.mapInArrow(_places(plan), schema + ", sequence_id long, offset long").union(full)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
