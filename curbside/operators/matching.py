@@ -5,30 +5,42 @@ list that no earlier request took.  Run sequentially this is a single pass,
 but it can be computed in parallel by proposals (deferred acceptance with
 every cab preferring earlier requests):
 
-1. each request proposes to its best listed cab that no *earlier* request
-   currently holds;
-2. each cab is held by the earliest request proposing to it;
-3. repeat until the holders stop changing.
+1. each request proposes to the best cab left on its list;
+2. each cab is held by the earliest request proposing to it, and leaves the
+   lists of all later ones: it can only ever move to a still earlier request;
+3. a holder whom no earlier request lists has won its cab, and both leave;
+4. repeat with the lists that are left, until no proposal is turned down.
 
-A holder only ever moves to an earlier request, and at the fixed point every
-request holds exactly what the sequential pass would give it.  Each round is
-two aggregations over the candidate table; rounds are cached and every few
-rounds checkpointed, so a lost executor never recomputes more than a few.
+At that point every request holds exactly what the sequential pass would give
+it.  Each round reads only the requests still open and what is left of their
+lists.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbside.functions.lineage import cut_lineage
 
 
-#: Proposal rounds between two checkpoints; rounds in between are cached.
-CHECKPOINT_EVERY = 4
+def _proposal_round(lists: DataFrame, scope: list) -> DataFrame:
+    """What is left of ``lists`` after one round of proposals.
+
+    ``won`` marks what the round before settled; those requests leave.  The
+    result has ``won`` anew, ``best`` (the row was its request's proposal) and
+    ``refused`` (and was turned down).
+    """
+    by_request = Window.partitionBy(*scope, "seq")
+    proposed = (lists.withColumn("served", F.max("won").over(by_request)).where("not served")
+                .withColumn("best", F.row_number().over(by_request.orderBy("rank")) == 1).drop("served", "won"))
+    cabs = proposed.groupBy(*scope, "cab_id").agg(F.min(F.when(F.col("best"), F.col("seq"))).alias("holder"),
+                                                  F.min("seq").alias("earliest"))
+    later = F.coalesce(F.col("seq") > F.col("holder"), F.lit(False))
+    won = F.col("best") & (F.col("seq") == F.col("holder")) & (F.col("holder") == F.col("earliest"))
+    return (proposed.join(cabs, [*scope, "cab_id"])
+            .withColumn("refused", F.col("best") & later).withColumn("won", won)
+            .where(~later | F.col("refused")).drop("holder", "earliest"))
 
 
 def assign_in_order(candidates: DataFrame, scope: list | None = None) -> DataFrame:
@@ -42,35 +54,14 @@ def assign_in_order(candidates: DataFrame, scope: list | None = None) -> DataFra
     that win nothing are absent.
     """
     scope = scope or []
-    # Candidates stay partitioned by request, so picking each request's best
-    # free cab is a window over co-located rows and a round shuffles only its
-    # proposals (by cab).
-    cand = cut_lineage(candidates.select(*scope, "seq", "rank", "cab_id", "dist_mm")
-                       .repartition(*scope, "seq"))
-    holders = cand.sparkSession.createDataFrame(
-        [], cand.select(*scope, "cab_id", F.col("seq").alias("holder")).schema)
-    by_request = Window.partitionBy(*scope, "seq").orderBy("rank")
-    last = None
-    cached = []
-    for step in count(1):
-        free = (cand.join(holders, [*scope, "cab_id"], "left")
-                .where(F.col("holder").isNull() | (F.col("holder") >= F.col("seq"))))
-        proposals = (free.withColumn("_r", F.row_number().over(by_request)).where(F.col("_r") == 1))
-        new = proposals.groupBy(*scope, "cab_id").agg(F.min("seq").alias("holder"))
-        if step % CHECKPOINT_EVERY == 0:
-            new = cut_lineage(new)
-            for old in cached:
-                old.unpersist()
-            cached = []
-        else:
-            new = new.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(new)
-        signature = new.agg(F.count("*").alias("n"),
-                            F.sum(F.pmod("holder", F.lit(1_000_000_007))).alias("s"),
-                            F.bit_xor(F.xxhash64(*scope, "cab_id", "holder")).alias("h")).first()
-        holders = new
-        if last is not None and tuple(signature) == last:
-            break
-        last = tuple(signature)
-    won = holders.withColumnRenamed("holder", "seq")
-    return won.join(cand, [*scope, "seq", "cab_id"]).select(*scope, "seq", "cab_id", "rank", "dist_mm")
+    columns = [*scope, "seq", "cab_id", "rank", "dist_mm"]
+    lists = candidates.select(*columns, F.lit(False).alias("won"))
+    assigned = None
+    while True:
+        lists = cut_lineage(_proposal_round(lists, scope))
+        settled = lists.where("refused").isEmpty()
+        won = lists.where("best" if settled else "won").select(*columns)
+        assigned = won if assigned is None else assigned.union(won)
+        if settled:
+            return assigned
+        lists = lists.where("not refused").select(*columns, "won")

@@ -125,7 +125,9 @@ def knn_join(probes: DataFrame, cabs: DataFrame, k: int | Column, key: list,
     """
     cab_extra = cab_extra or []
     if isinstance(k, int) and not join_keys and pair_filter is None and not probe_extra:
-        found = _widening_search(probes.select("lat", "lon").distinct(), cabs, k, ["lat", "lon"], cab_extra, [], None,
+        # points are few bytes but much work: adaptive execution would merge them into one task
+        tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        found = _widening_search(probes.select("lat", "lon").distinct().repartition(tasks), cabs, k, ["lat", "lon"], cab_extra, [], None,
                                  first_cell_m, approximate, [], global_pair_budget)
         # one row per point, so that a point with very many probes can be split by the join
         lists = found.groupBy("lat", "lon").agg(F.collect_list(F.struct(

@@ -2,7 +2,7 @@ import itertools
 
 import brute
 
-from curbside.operators import spatial
+from curbside.operators import matching, spatial
 from curbside.operators.matching import assign_in_order
 
 LON = -73.99
@@ -45,3 +45,20 @@ def test_against_sequential_loop(spark):
         got = _assign(spark, riders, cabs, k)
         assert got == {s: (None if want[s] is None else want[s][0]) for s, _, _ in riders}
     assert len(list(itertools.islice(cabs, 3))) == 3
+
+
+def test_later_rounds_read_fewer_rows(spark, monkeypatch):
+    # request i lists cabs i - 1, i, ..., i + 3, so that each takes a cab that the next one wants most
+    lists = [(i, rank, f"c{i + rank - 2:03}", 10 * rank) for i in range(1, 200) for rank in range(1, 6)]
+    lists += [(i, rank, f"c{rank - 1:03}", rank) for i in range(200, 260) for rank in range(1, 6)]
+    read = []
+    monkeypatch.setattr(matching, "_proposal_round", lambda rows, scope, step=matching._proposal_round: (
+        read.append(rows.count()) or step(rows, scope)))
+    found = matching.assign_in_order(spark.createDataFrame(lists, "seq long, rank int, cab_id string, dist_mm long"))
+    taken, want = set(), {}
+    for seq, rank, cab, _ in sorted(lists):
+        if seq not in want and cab not in taken:
+            want[seq] = cab, rank
+            taken.add(cab)
+    assert {r.seq: (r.cab_id, r["rank"]) for r in found.collect()} == want
+    assert all(later < earlier for earlier, later in zip(read, read[1:]))
