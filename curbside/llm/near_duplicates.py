@@ -18,9 +18,11 @@ How the work is spread:
   their unusual shingles: ordered with those that helpers share last, two
   similar sets must agree somewhere in a short prefix of that order.  An
   equi-join on (centre, shingle) therefore finds every remaining pair.
-* Low bits of the minima, packed into longs, estimate each such pair's
-  similarity by bit counts; clear misses go before any set is fetched.
+* Low bits of the minima, packed into longs, estimate each pair's similarity
+  by bit counts; clear misses go before their full sets are compared.
 * Pairs that remain are confirmed on the full sets.
+* A centre's members are dealt over several tasks by the size of its buckets,
+  so a large group of copies is no single task's work.
 """
 
 from __future__ import annotations
@@ -48,6 +50,8 @@ BITS, FIELDS = 2, 32
 MARGIN = 0.19
 #: Members of a centre's buckets that its unconnected classes are compared with.
 HELPERS = 8
+#: Members of a bucket that one task takes, about.
+PART = 256
 
 SKETCH = ("doc_id long, n_shingles long, set_a long, set_b long, "
           "signature array<long>, bands array<long>")
@@ -176,47 +180,50 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     centres = (buckets.groupBy("bucket").agg(F.min("class_id").alias("centre"), F.count("*").alias("size"))
                .where("size > 1"))
     stars = stored(buckets.join(centres, "bucket").where("class_id > centre").groupBy("centre", "class_id")
-                   .agg((F.max("size") > 2).alias("more")), "near-duplicate-stars")
+                   .agg(F.max("size").alias("bucket_size")), "near-duplicate-stars")
 
     involved = stars.select(F.col("class_id").alias("doc_id")).union(stars.select("centre")).distinct()
     sets = stored(docs.mapInArrow(_sets(words, id_filter(involved)), "doc_id long, shingles array<long>")
                   .join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"]).join(heads.select(F.col("class_id").alias("doc_id"), "signature"), "doc_id"),
                   "near-duplicate-sets")
 
+    may_link = estimated_similarity(F.col("bits_a"), F.col("bits_b"), ROWS * n_bands) >= percent / 100 - MARGIN
+
     def paired(pairs: DataFrame, a: str, b: str) -> DataFrame:
         """``pairs`` with both classes' sets, sizes and signatures."""
         for key, end in ((a, "a"), (b, "b")):
             side = sets.select(F.col("doc_id").alias(key), F.col("shingles").alias(f"set_{end}"),
-                               F.size("shingles").alias(f"size_{end}"))
+                               F.size("shingles").alias(f"size_{end}"), F.col("signature").alias(f"bits_{end}"))
             pairs = pairs.join(side, key)
         common = F.size(F.array_intersect("set_a", "set_b"))
-        return pairs.withColumn("linked", 100 * common >= percent * (F.col("size_a") + F.col("size_b") - common))
+        linked = 100 * common >= percent * (F.col("size_a") + F.col("size_b") - common)
+        return pairs.withColumn("linked", F.when(may_link, linked).otherwise(False))
 
-    tested = stored(paired(stars, "class_id", "centre").select("centre", "class_id", "linked", "more"),
+    tested = stored(paired(stars, "class_id", "centre").select("centre", "class_id", "linked", "bucket_size"),
                     "near-duplicate-tested")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """The linked ones of ``pairs`` (a, b); signatures rule out clear misses before sets are fetched."""
         for end in ("a", "b"):
             pairs = pairs.join(sets.select(F.col("doc_id").alias(end), F.col("signature").alias(f"bits_{end}")), end)
-        near = estimated_similarity(F.col("bits_a"), F.col("bits_b"), ROWS * n_bands) >= percent / 100 - MARGIN
-        return paired(pairs.where(near).select("a", "b"), "a", "b").where("linked").select("a", "b")
+        return paired(pairs.where(may_link).select("a", "b"), "a", "b").where("linked").select("a", "b")
 
     def grouped(links: DataFrame) -> DataFrame:
         """Classes that share buckets with others than the centre, their group so far, and whether it is the centre's."""
         groups = stored(connected_components(links), "near-duplicate-groups")
-        rows = tested.where("more")
+        rows = tested.where("bucket_size > 2").withColumn(
+            "part", F.pmod(F.xxhash64("class_id"), F.ceil(F.col("bucket_size") / PART)))
         for key in ("class_id", "centre"):
             side = groups.select(F.col("node").alias(key), F.col("component").alias(f"group_of_{key}"))
             rows = rows.join(side, key, "left").withColumn(f"group_of_{key}", F.coalesce(f"group_of_{key}", key))
         return (rows.withColumn("joined", F.col("group_of_class_id") == F.col("group_of_centre"))
-                .select("centre", "class_id", "joined", F.col("group_of_class_id").alias("group")))
+                .select("centre", "part", "class_id", "joined", F.col("group_of_class_id").alias("group")))
 
     def ordered_pairs(x: str, y: str) -> list[Column]:
         return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
     links = tested.where("linked").select(F.col("centre").alias("a"), F.col("class_id").alias("b"))
-    helpers = (tested.where("more").groupBy("centre", F.pmod(F.xxhash64("class_id"), F.lit(HELPERS)))
+    helpers = (tested.where("bucket_size > 2").groupBy("centre", F.pmod(F.xxhash64("class_id"), F.lit(HELPERS)))
                .agg(F.min("class_id").alias("helper")).select("centre", "helper"))
     helped = grouped(links).where("not joined").join(helpers, "centre").where("class_id <> helper")
     links = stored(links.union(confirmed(helped.select(*ordered_pairs("class_id", "helper")).distinct())),
@@ -232,9 +239,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     size = F.size("shingles")
     prefix = (size - F.ceil(size * percent / 100) + 1).cast("int")
     ordered = F.concat(F.array_except("shingles", "common"), F.array_intersect("shingles", "common"))
-    rare = (members_left.join(unsettled, "centre", "left_semi")
-            .join(sets.select(F.col("doc_id").alias("class_id"), "shingles"), "class_id")
-            .join(common, "centre", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
+    unsettled_members = members_left.join(unsettled, "centre", "left_semi")
+    # each part of a centre's members gets a copy of its common shingles
+    common_by_part = unsettled_members.select("centre", "part").distinct().join(common, "centre")
+    rare = (unsettled_members.join(sets.select(F.col("doc_id").alias("class_id"), "shingles"), "class_id")
+            .join(common_by_part, ["centre", "part"], "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
             .select("centre", "class_id", size.alias("size"), "joined", "group",
                     F.posexplode(F.slice(ordered, F.lit(1), prefix)).alias("place", "shingle")))
     left, right = rare.where("not joined").alias("l"), rare.alias("r")

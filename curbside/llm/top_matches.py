@@ -1,6 +1,6 @@
 """Exact k best matches by inner product: a Voronoi join of queries and vectors.
 
-A bounded sample of vectors serves as pivots, and every vector belongs to its
+A sample of vectors, which grows with the table up to a bound, serves as pivots, and every vector belongs to its
 nearest one's cell.  Of each cell only a summary is kept: its size and radius.
 A query first searches part of its own cell, which gives a score that its k-th
 best match can't fall below.  For any vector x of a cell with pivot p and
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from curbside.llm.tables import read_table, stored
 
-#: Vectors sampled as pivots; vectors in a block and queries in a group.
-PIVOTS, BLOCK, GROUP = 64, 20_000, 5_000
+#: Vectors sampled as pivots: at least, and at most; vectors wanted in a cell.
+PIVOTS, MOST_PIVOTS, CELL = 64, 4_096, 5_000
+#: Vectors in a block and queries in a group.
+BLOCK, GROUP = 20_000, 5_000
 FOUND = "query_id long, vec_id long, score long"
 
 
@@ -30,6 +32,14 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(-1, size)
 
 
+def _pieces(batches: Iterator[pa.RecordBatch], pivots: int) -> Iterator[pa.RecordBatch]:
+    """``batches`` in pieces whose table of rows and pivots stays small."""
+    size = max(1, (1 << 20) // pivots)
+    for batch in batches:
+        for begin in range(0, batch.num_rows, size):
+            yield batch.slice(begin, size)
+
+
 def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     square = (x * x).sum(1)[:, None] + (pivots * pivots).sum(1) - 2 * (x @ pivots.T)
     return np.sqrt(np.maximum(square, 0))
@@ -37,13 +47,12 @@ def _distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _assign(pivots: np.ndarray):
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                distance = _distances(_matrix(batch.column(2), pivots.shape[1]), pivots)
-                cell = distance.argmin(axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(cell.astype(np.int32)), pa.array(distance.min(axis=1))],
-                    names=["vec_id", "is_query", "vector", "cell", "distance"])
+        for batch in _pieces(batches, len(pivots)):
+            distance = _distances(_matrix(batch.column(2), pivots.shape[1]), pivots)
+            cell = distance.argmin(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(cell.astype(np.int32)), pa.array(distance.min(axis=1))],
+                names=["vec_id", "is_query", "vector", "cell", "distance"])
     return assign
 
 
@@ -91,7 +100,8 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
     rows = (known.where(F.size("embedding") == length["n"])
             .select(F.col("vec_id").cast("long"), F.coalesce(is_query, F.lit(False)).alias("is_query"), values.alias("vector"))
             .dropDuplicates(["vec_id"]))
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toArrow()["vector"].combine_chunks()
+    wanted = min(max(PIVOTS, length["count"] // CELL), MOST_PIVOTS)
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).toArrow()["vector"].combine_chunks()
     pivots = np.unique(_matrix(sample, length["n"]), axis=0)
     cells = stored(rows.mapInArrow(_assign(pivots), "vec_id long, is_query boolean, vector array<double>, cell int, distance double"),
                    "voronoi-cells")
@@ -121,9 +131,7 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
     floors = first.groupBy("query_id").agg(F.min("score").alias("floor"), F.count("*").alias("n")).where(F.col("n") == k)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in _pieces(batches, len(pivots)):
             q = _matrix(batch.column(1), pivots.shape[1])
             bound = q @ pivots.T + np.linalg.norm(q, axis=1)[:, None] * radius
             floor = batch.column(4).to_numpy()

@@ -42,8 +42,25 @@ def site_rule(verdict: str, site: str) -> UrlRule:
 
 
 def word_rule(verdict: str, word: str) -> UrlRule:
-    """A rule for URLs with a certain word anywhere in host or path."""
-    return UrlRule(word, verdict, rf"(?<![A-Za-z0-9]){re.escape(word)}(?![A-Za-z0-9])", (word,), False)
+    """A rule for URLs with a certain word, in any case, anywhere in host or path."""
+    return UrlRule(word, verdict, rf"(?i)(?<![A-Za-z0-9]){re.escape(word)}(?![A-Za-z0-9])", tuple(_WORD.findall(word)), False)
+
+
+#: Most rules that are sent to every task.
+MOST_RULES = 1_000_000
+
+
+def read_rules(table: DataFrame) -> list[UrlRule]:
+    """Rules from rows of ``verdict`` (allow or block), ``kind`` (site or word) and ``name``.
+
+    Repeated rows count once; rows with a null or an empty name, or of another kind or
+    verdict, are left out.  More than ``MOST_RULES`` rules are an error.
+    """
+    rows = (table.select("verdict", "kind", "name").distinct().where("verdict in ('allow', 'block') and name <> ''")
+            .where(F.col("kind").isin("site", "word")).limit(MOST_RULES + 1).collect())
+    if len(rows) > MOST_RULES:
+        raise ValueError(f"more than {MOST_RULES} URL rules")
+    return [(site_rule if r["kind"] == "site" else word_rule)(r["verdict"], r["name"]) for r in rows]
 
 
 #: Words of hosts and paths that hold advertising, adult or gambling pages.
@@ -62,23 +79,23 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], column: str = "url",
     Of site rules that match, the longest name wins and is named in ``rule``.
     Otherwise the first matching word rule by name gives the verdict, else
     ``default``, and ``rule`` is null.  Null and odd URLs have an empty host
-    and path.  ``pages`` must not have columns of these four names.
+    and path.  Columns of ``pages`` with one of these four names are replaced.
     """
-    rules = sorted(rules, key=lambda r: (not r.site, -len(r.name), r.name))
-    words = sorted({w for rule in rules for w in rule.words})
+    rules = sorted(rules, key=lambda r: (not r.site, -len(r.name), r.name, r.verdict))
+    words = sorted({w.lower() for rule in rules for w in rule.words})
     # one row for each word of a rule, whatever the number of URLs
     held = (pages.select(F.explode(F.array_distinct(F.split(F.lower(F.col(column)), "[^a-z0-9]+"))).alias("word"))
-            .where(F.col("word").isin([w.lower() for w in words])).groupBy("word").count().collect())
+            .where(F.col("word").isin(words)).groupBy("word").count().collect())
     count = {row["word"]: row["count"] for row in held}
     index: dict[str, list[int]] = {}
     for i, rule in enumerate(rules):
-        index.setdefault(min(rule.words, key=lambda w: (count.get(w.lower(), 0), w), default=""), []).append(i)
+        index.setdefault(min(map(str.lower, rule.words), key=lambda w: (count.get(w, 0), w), default=""), []).append(i)
     patterns = [re.compile(rule.pattern) for rule in rules]
 
     def judge(url: str | None) -> tuple:
         host, path = split_url(url)
         place = host + path
-        candidates = sorted({i for word in {"", *_WORD.findall(place)} for i in index.get(word, ())})
+        candidates = sorted({i for word in {"", *_WORD.findall(place.lower())} for i in index.get(word, ())})
         rule = next((rules[i] for i in candidates if patterns[i].search(place)), None)
         return host, path, rule.name if rule and rule.site else None, rule.verdict if rule else default
 
@@ -86,7 +103,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], column: str = "url",
     def judged(urls: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([judge(u) for u in urls], columns=["host", "path", "rule", "verdict"], dtype=object)
 
-    return pages.withColumn("judged", judged(F.coalesce(F.col(column).cast("string"), F.lit("")))).select(*[pages[c] for c in pages.columns], "judged.*")
+    kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    return pages.select(*kept, judged(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias("_judged")).select(*kept, "_judged.*")
 
 
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
