@@ -14,8 +14,6 @@ the date line.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,13 +50,6 @@ def distance_mm(lat1, lon1, lat2, lon2) -> Column:
     return metres_to_mm(haversine_m(lat1, lon1, lat2, lon2))
 
 
-def valid_point(lat, lon) -> Column:
-    """True when both coordinates are finite and inside the WGS84 ranges."""
-    lat, lon = _c(lat), _c(lon)
-    return (lat.isNotNull() & lon.isNotNull() & ~F.isnan(lat) & ~F.isnan(lon)
-            & (lat >= -90.0) & (lat <= 90.0) & (lon >= -180.0) & (lon <= 180.0))
-
-
 def ecef(lat, lon) -> tuple[Column, Column, Column]:
     """Earth-centred coordinates in metres of a point on the sphere."""
     lat, lon = _c(lat), _c(lon)
@@ -89,20 +80,6 @@ def neighbour_keys(x: Column, y: Column, z: Column, size_m: float) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def arc_to_chord(metres: float) -> float:
-    """Chord length of an arc of ``metres`` on the sphere."""
-    if metres >= math.pi * EARTH_RADIUS_M:
-        return MAX_CHORD_M
-    return 2.0 * EARTH_RADIUS_M * math.sin(metres / (2.0 * EARTH_RADIUS_M))
-
-
-def chord_to_arc(chord_m: float) -> float:
-    """Arc length of a chord of ``chord_m`` metres on the sphere."""
-    if chord_m >= MAX_CHORD_M:
-        return math.pi * EARTH_RADIUS_M
-    return 2.0 * EARTH_RADIUS_M * math.asin(chord_m / (2.0 * EARTH_RADIUS_M))
-
-
 def point(lat, lon) -> Column:
     """A ``STRUCT<lat DOUBLE, lon DOUBLE>`` geo point."""
     return F.struct(_c(lat).cast("double").alias("lat"), _c(lon).cast("double").alias("lon"))

@@ -18,11 +18,6 @@ INTEGER_RE = r"^[+-]?[0-9]+$"
 TIMESTAMP_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing spaces, tabs, CR and LF."""
-    return F.regexp_replace(c, r"^[ \t\r\n]+|[ \t\r\n]+$", "")
-
-
 def blank_to_null(c: Column) -> Column:
     return F.when(c == "", F.lit(None)).otherwise(c)
 

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbside.functions.parse import bucket_start
+from curbside.operators.totals import running_total
 from curbside.plans.common import messages, pings
-from curbside.plans.replay import ASSIGNMENT_COLUMNS, fleet_after, play_rounds
+from curbside.plans.replay import ASSIGNMENT_COLUMNS, ASSIGNMENTS, fleet_after, play_rounds
 from curbside.plans.common import requests as clean_requests
 from curbside.session import job_dir
 from curbside.sources import messages as M
-from curbside.sources.tables import read_table
+from curbside.sources.tables import read_stored, read_table
 
 #: Round shown by default by ``fleet_at_batch``: 2026-03-02 12:00:00 UTC.
 NOON_BATCH = 1772452800 // 2
@@ -49,7 +50,7 @@ def run_replay(spark: SparkSession, root: str, out: str | None = None, k: int =
 
 
 def _tables(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
-    return (spark.read.parquet(os.path.join(out, "assignments")),
+    return (read_stored(spark, os.path.join(out, "assignments"), ASSIGNMENTS),
             spark.read.parquet(os.path.join(out, "fleet_history")))
 
 
@@ -87,39 +88,29 @@ def fleet_at_batch(spark: SparkSession, root: str, batch_id: int = NOON_BATCH) -
     return fleet_after(history, batch_id)
 
 
+def _fleet_changes(history: DataFrame, unit) -> DataFrame:
+    """By how much the fleet grows or shrinks in each ``unit`` of rounds."""
+    ups = history.select(unit("batch_id").alias("batch_id"), F.lit(1).alias("change"))
+    downs = history.where("until_batch is not null").select(unit("until_batch").alias("batch_id"), F.lit(-1).alias("change"))
+    return ups.union(downs).groupBy("batch_id").agg(F.sum("change").alias("change"))
+
+
 def dispatch_summary_by_batch(spark: SparkSession, root: str) -> DataFrame:
     """Per round: pings, requests, matched, unmatched, pickup distance and fleet size after.
 
-    The per-round table has at most one row per 2-second round of the replayed
-    span, whatever the data volume, so its running fleet count is a window
-    over a small table.
+    The fleet grows by the positions that start in a round and shrinks by those
+    that end there.
     """
     assignments, history = _tables(spark, run_replay(spark, root))
     reqs = assignments.groupBy("batch_id").agg(
-        F.count("*").alias("requests"), F.count("cab_id").alias("matched"),
-        F.coalesce(F.sum("dist_mm"), F.lit(0)).cast("bigint").alias("sum_dist_mm"))
+        F.count("*").alias("requests"), F.count("cab_id").alias("matched"), F.sum("dist_mm").alias("sum_dist_mm"))
     pinged = pings(spark, root).groupBy("batch_id").agg(F.count("*").alias("pings"))
-    starts = history.groupBy("batch_id").agg(F.count("*").alias("_up"))
-    stops = (history.where(F.col("until_batch").isNotNull())
-             .groupBy(F.col("until_batch").alias("batch_id")).agg(F.count("*").alias("_down")))
-    rounds = (pinged.join(reqs, "batch_id", "full").select("batch_id"))
-    change = (starts.join(stops, "batch_id", "full")
-              .select("batch_id", (F.coalesce("_up", F.lit(0)) - F.coalesce("_down", F.lit(0))).alias("_d")))
-    from pyspark.sql import Window
-    running = change.withColumn("fleet_after", F.sum("_d").over(
-        Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)))
-    # The fleet after a round is the running total at the last change at or before it.
-    timeline = rounds.join(running.select("batch_id", "fleet_after"), "batch_id", "full")
-    timeline = timeline.withColumn("fleet_after", F.last("fleet_after", ignorenulls=True).over(
-        Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)))
-    return (rounds.join(timeline, "batch_id", "left").join(pinged, "batch_id", "left")
-            .join(reqs, "batch_id", "left")
-            .select("batch_id", F.coalesce("pings", F.lit(0)).cast("bigint").alias("pings"),
-                    F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
-                    F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
-                    (F.coalesce("requests", F.lit(0)) - F.coalesce("matched", F.lit(0))).cast("bigint").alias("unmatched"),
-                    F.coalesce("sum_dist_mm", F.lit(0)).cast("bigint").alias("sum_dist_mm"),
-                    F.coalesce("fleet_after", F.lit(0)).cast("bigint").alias("fleet_after")))
+    rounds = (pinged.join(reqs, "batch_id", "full").join(_fleet_changes(history, F.col), "batch_id", "full")
+              .fillna(0, ["pings", "requests", "matched", "sum_dist_mm", "change"]))
+    return (running_total(rounds, "batch_id", "change", M.ROUNDS_PER_HOUR, "fleet_after")
+            .where("pings > 0 or requests > 0")
+            .select("batch_id", "pings", "requests", "matched", (F.col("requests") - F.col("matched")).alias("unmatched"),
+                    "sum_dist_mm", "fleet_after"))
 
 
 def match_distance_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -225,26 +216,15 @@ def fleet_size_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Supply curve: free cabs at the end of each minute, with that minute's requests and matches.
 
     Each fleet position adds one at its round and removes one at
-    ``until_batch``; summing the changes per minute and running the total
-    gives the fleet after the minute's last round.  The per-minute table has
-    at most 1,440 rows a day whatever the data volume, so its running total
-    is a window over a small table.
+    ``until_batch``; the running total of these changes is the fleet after the
+    minute's last round.
     """
-    from pyspark.sql import Window
     assignments, history = _tables(spark, run_replay(spark, root))
 
     def minute(c):
         return F.floor(F.col(c) / F.lit(30))
-    ups = history.select(minute("batch_id").alias("m"), F.lit(1).alias("d"))
-    downs = history.where(F.col("until_batch").isNotNull()).select(minute("until_batch").alias("m"),
-                                                                  F.lit(-1).alias("d"))
-    change = ups.unionByName(downs).groupBy("m").agg(F.sum("d").alias("d"))
-    demand = assignments.groupBy(minute("batch_id").alias("m")).agg(
+    demand = assignments.groupBy(minute("batch_id").alias("batch_id")).agg(
         F.count("*").alias("requests"), F.count("cab_id").alias("matched"))
-    rows = change.join(demand, "m", "full")
-    running = Window.orderBy("m").rowsBetween(Window.unboundedPreceding, 0)
-    return rows.select(
-        F.timestamp_seconds(F.col("m") * F.lit(60)).alias("minute_start"),
-        F.sum(F.coalesce("d", F.lit(0))).over(running).cast("bigint").alias("fleet_after"),
-        F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests"),
-        F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"))
+    rows = _fleet_changes(history, minute).join(demand, "batch_id", "full").fillna(0, ["change", "requests", "matched"])
+    return running_total(rows, "batch_id", "change", 24 * 60, "fleet_after").select(
+        F.timestamp_seconds(F.col("batch_id") * F.lit(60)).alias("minute_start"), "fleet_after", "requests", "matched")

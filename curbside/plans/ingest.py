@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from curbside.session import job_dir
 from curbside.sources import messages as M
-from curbside.sources.tables import read_table
+from curbside.sources.tables import read_stored, read_table
 
 #: Columns of the landed trips table and the quarantine, as returned.
-LANDED_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "batch_id", "id",
-                  "pickup_lat", "pickup_lon", "dropoff_lat", "dropoff_lon", "total_amount",
-                  "reject_reason"]
+LANDED = ("topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, batch_id long, id string, "
+          "pickup_lat double, pickup_lon double, dropoff_lat double, dropoff_lon double, total_amount decimal(10,2), "
+          "reject_reason string")
+LANDED_COLUMNS = [column.split()[0] for column in LANDED.split(", ")]
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -58,31 +59,28 @@ def ride_requests(spark: SparkSession, root: str) -> DataFrame:
     return M.ride_requests(_raw(spark, root))
 
 
-def land_records(decoded: DataFrame, out: str, raw_values: DataFrame | None = None) -> None:
+def land_records(decoded: DataFrame, out: str) -> None:
     """Write decoded records: clean ones to ``out/trips``, rejected ones to ``out/quarantine``.
 
     Both tables are partitioned by the hour of their rounds
     (:func:`curbside.sources.messages.round_hour`) and sorted by ``batch_id``
-    inside it, and written with dynamic partition overwrite, so landing the
-    same records again rewrites the same partitions with the same rows.
+    inside it.  Each is overwritten as a whole, so nothing of an earlier run stays.
     """
     staged = decoded.withColumn("round_hour", M.round_hour(F.col("batch_id")))
     # a rebalance, unlike a repartition, lets several tasks write one busy hour
     staged.where(F.col("reject_reason").isNull()).drop("value") \
         .hint("rebalance", "round_hour").sortWithinPartitions("round_hour", "batch_id") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "static") \
         .partitionBy("round_hour").parquet(os.path.join(out, "trips"))
     staged.where(F.col("reject_reason").isNotNull()).hint("rebalance", "round_hour") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "static") \
         .partitionBy("round_hour").parquet(os.path.join(out, "quarantine"))
 
 
 def read_landed(spark: SparkSession, out: str) -> DataFrame:
     """Both landed tables together, in the returned column layout."""
-    trips = spark.read.parquet(os.path.join(out, "trips"))
-    quarantine = spark.read.parquet(os.path.join(out, "quarantine"))
-    return (trips.select(*LANDED_COLUMNS)
-            .unionByName(quarantine.select(*LANDED_COLUMNS)))
+    trips, quarantine = (read_stored(spark, os.path.join(out, name), LANDED) for name in ("trips", "quarantine"))
+    return trips.union(quarantine)
 
 
 def ingest_messages(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from curbside.functions.parse import epoch_bucket, utc_text_to_timestamp
 from curbside.plans.common import pings
 from curbside.session import job_dir
 from curbside.sources.messages import ROUND_SECONDS
-from curbside.sources.tables import read_table
+from curbside.sources.tables import read_stored, read_table
 
 
 def _finite(c):
@@ -146,11 +146,10 @@ def import_assignment_docs(spark: SparkSession, root: str, out: str | None = Non
     rows = rows.withColumn("dist_mm", distance_mm("pickup_lat", "pickup_lon", "cab_lat", "cab_lon"))
     out = out or job_dir(spark, "import_assignment_docs")
     path = os.path.join(out, "assignments")
-    rows.write.mode("overwrite").partitionBy("batch_id").parquet(path)
-    back = spark.read.parquet(path)
-    # partition values come back as the narrowest type that holds them
-    return back.select("doc_id", "assigned_at", F.col("batch_id").cast("bigint").alias("batch_id"), "cust_id", "pickup_lat", "pickup_lon",
-                       "dropoff_lat", "dropoff_lon", "cab_id", "cab_lat", "cab_lon", "dist_mm")
+    # rows of one round go into one file
+    rows.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    return read_stored(spark, path, "doc_id string, assigned_at timestamp, batch_id long, cust_id string, pickup_lat double, "
+                       "pickup_lon double, dropoff_lat double, dropoff_lon double, cab_id string, cab_lat double, cab_lon double, dist_mm long")
 
 
 def retried_assignment_docs(spark: SparkSession, root: str) -> DataFrame:

@@ -41,6 +41,11 @@ ASSIGNMENT_COLUMNS = ["req_partition", "req_offset", "batch_id", "cust_id", "pic
                       "pickup_lon", "dropoff_lat", "dropoff_lon", "cab_id", "cab_lat", "cab_lon",
                       "dist_mm"]
 
+#: The stored assignments: these columns, and the chosen cab's rank and ping.
+ASSIGNMENTS = ("req_partition int, req_offset long, batch_id long, cust_id string, pickup_lat double, pickup_lon double, "
+               "dropoff_lat double, dropoff_lon double, cab_id string, cab_lat double, cab_lon double, dist_mm long, "
+               "cab_rank int, ping_partition int, ping_offset long")
+
 
 @dataclass
 class ReplayResult:

@@ -71,6 +71,15 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def read_stored(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    """``columns`` (names and types) of a table that a job wrote in partitions.
+
+    Such a table has no files, and so no schema of its own, if it got no rows;
+    and Spark would otherwise guess the types of partition columns.
+    """
+    return spark.read.schema(columns).parquet(path).select(*T.StructType.fromDDL(columns).names)
+
+
 #: Tables whose rows are parsed per row; worth spreading over every core.
 PARSED_TABLES = {"trip_messages", "trip_files"}
 
