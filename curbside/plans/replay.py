@@ -105,18 +105,18 @@ def _play(events: DataFrame, fleets: DataFrame, taken: DataFrame, k: int) -> Dat
     start = (fleets.join(flags, ["stretch", "id"], "left")
              .withColumn("taken", F.coalesce("taken", F.lit(False))))
     rows = events.unionByName(start.select(*events.columns))
-    return rows.groupBy("stretch").applyInPandas(lambda pdf: play_stretch(pdf, k), OUTPUT_SCHEMA)
+    played = rows.groupBy("stretch").applyInPandas(lambda pdf: play_stretch(pdf, k), OUTPUT_SCHEMA)
+    return played.where((F.col("row_kind") == "assign") | F.col("taken"))  # free cabs are the rule at the next start
 
 
-def stretch_length(pings: DataFrame, requests: DataFrame) -> int:
+def stretch_length(events: DataFrame) -> int:
     """Rounds per stretch: two hours, or fewer when the busiest hour is dense.
 
     Sized from the busiest hour's event count so that no stretch holds much
     more than ``MAX_STRETCH_EVENTS`` rows.
     """
     hour = F.floor(F.col("batch_id") / F.lit(1800))
-    both = pings.select("batch_id").unionByName(requests.select("batch_id"))
-    peak = both.groupBy(hour.alias("h")).count().agg(F.max("count").alias("m")).first()["m"] or 0
+    peak = events.groupBy(hour.alias("h")).count().agg(F.max("count").alias("m")).first()["m"] or 0
     if peak == 0:
         return DEFAULT_STRETCH_ROUNDS
     per_round = peak / 1800.0
@@ -132,9 +132,14 @@ def play_rounds(pings: DataFrame, requests: DataFrame, k: int = 10,
     dropoff_lat, dropoff_lon, kafka_ts, batch_id.  ``stretch_rounds``
     defaults to :func:`stretch_length`.
     """
+    # decoded once: the sizes, the rounds and the fleet history all read these rows
+    events = cut_lineage(_events(pings, requests, 1))
     if stretch_rounds is None:
-        stretch_rounds = stretch_length(pings, requests)
-    events = cut_lineage(_events(pings, requests, stretch_rounds))
+        stretch_rounds = stretch_length(events)
+    events = events.withColumn("stretch", F.floor(F.col("batch_id") / F.lit(stretch_rounds)).cast("bigint"))
+    pings = events.where(F.col("kind") == PING).select(
+        F.col("id").alias("cab_id"), "batch_id", F.col("part").alias("kafka_partition"), F.col("off").alias("kafka_offset"),
+        F.timestamp_micros("ts").alias("kafka_ts"), "lat", "lon")
     bounds = events.agg(F.max("stretch").alias("hi")).first()
     if bounds is None or bounds["hi"] is None:
         empty = events.sparkSession.createDataFrame([], OUTPUT_SCHEMA)
@@ -143,6 +148,7 @@ def play_rounds(pings: DataFrame, requests: DataFrame, k: int = 10,
     fleets = cut_lineage(_starting_fleets(events.where(F.col("kind") == PING), last_stretch))
     spark = events.sparkSession
     taken = spark.createDataFrame([], "stretch long, id string")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     iterations = 0
     played = None
     changed_stretches = {}
@@ -155,7 +161,7 @@ def play_rounds(pings: DataFrame, requests: DataFrame, k: int = 10,
             # Only stretches whose starting flags changed are played again.
             redo = F.col("stretch").isin(list(changed_stretches))
             fresh = _play(events.where(redo), fleets.where(redo), taken.where(redo), k)
-            played = cut_lineage(played.where(~redo).unionByName(fresh))
+            played = cut_lineage(played.where(~redo).unionByName(fresh).coalesce(tasks))
         ends = (played.where((F.col("row_kind") == "state") & F.col("taken"))
                 .select((F.col("stretch") + 1).alias("stretch"), F.col("cab_id").alias("id"))
                 .where(F.col("stretch") <= last_stretch))

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pandas as pd
 
+from curbside.operators import neighbours
 from curbside.operators.rounds import FLEET, PING, REQUEST, play_stretch
 
 
@@ -42,3 +43,20 @@ def test_grid_index_gives_the_same_rounds_as_the_full_scan():
         b = grid[cols].astype(str).sort_values(cols).reset_index(drop=True)
         assert a.equals(b)
         assert np.any(plain["row_kind"] == "assign")
+
+
+def test_requests_are_compared_with_the_cabs_near_them_only(monkeypatch):
+    # Made-up city of 20,000 cabs, most of them taken; 50 requests in each of 40 rounds.
+    rnd = np.random.default_rng(1)
+    n, asked = 20_000, 2_000
+    rows = pd.DataFrame({"stretch": 0, "kind": FLEET, "batch_id": 0, "ts": 0, "part": 0, "off": range(n), "id": [f"c{i}" for i in range(n)],
+                         "lat": rnd.normal(40.7, 0.05, n), "lon": rnd.normal(-73.9, 0.05, n), "taken": rnd.random(n) < 0.8})
+    wanted = pd.DataFrame({"stretch": 0, "kind": REQUEST, "batch_id": 1 + np.arange(asked) // 50, "ts": range(asked), "part": 0,
+                           "off": range(asked), "id": "r", "lat": rnd.normal(40.7, 0.05, asked),
+                           "lon": rnd.normal(-73.9, 0.05, asked), "taken": None})
+    compared = []
+    monkeypatch.setattr(neighbours, "haversine_mm", lambda *points, mm=neighbours.haversine_mm: (
+        compared.append(mm(*points)) or compared[-1]))
+    played = play_stretch(pd.concat([rows, wanted]).assign(dropoff_lat=np.nan, dropoff_lon=np.nan))
+    assert played["dist_mm"].notna().sum() == asked
+    assert sum(found.size for found in compared) < 200 * asked
