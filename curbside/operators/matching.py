@@ -43,6 +43,17 @@ def _proposal_round(lists: DataFrame, scope: list) -> DataFrame:
             .where(~later | F.col("refused")).drop("holder", "earliest"))
 
 
+def without_taken(lists: DataFrame) -> DataFrame:
+    """``lists`` without the cabs that are surely taken when their request comes.
+
+    The earliest request that likes a cab best takes it, unless an earlier one
+    did; either way no later request gets it.  Of a cab that very many requests
+    list, few rows are left.
+    """
+    gone = lists.where("rank = 1").groupBy("cab_id").agg(F.min("seq").alias("_gone"))
+    return lists.join(gone, "cab_id", "left").where("_gone is null or seq <= _gone").drop("_gone")
+
+
 def assign_in_order(candidates: DataFrame, scope: list | None = None) -> DataFrame:
     """Serial-dictatorship assignment of ``candidates``.
 

@@ -6,6 +6,10 @@ repeated for the 27 cells around it, and probes join on their own cell.  That
 equi-join replaces the cross join a distance predicate would otherwise plan
 as; each probe meets only the cabs near it.
 
+The k-nearest join of plain points compares them with the cabs in and around
+their tile of the map within one task (:mod:`curbside.operators.neighbours`), so that
+no pairs are shuffled.
+
 The k-nearest join widens the grid level by level.  At cell size ``s`` every
 cab within ``s`` metres of a probe is a candidate, so a probe whose k-th
 candidate is nearer than ``s`` has its exact answer and leaves; the rest try
@@ -16,13 +20,20 @@ there is no distance cap.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from curbside.functions.geo import (EARTH_RADIUS_M, MAX_CHORD_M, cell_key, distance_mm, ecef,
                                     neighbour_keys)
 from curbside.functions.lineage import cut_lineage
+from curbside.operators.neighbours import nearest_lists
 
 #: Growth of the cell size from one level of the k-nearest join to the next.
 LEVEL_FACTOR = 4.0
@@ -38,6 +49,12 @@ FAR_FIELD_M = 200_000.0
 #: Most rows the far-field step broadcasts (cell representatives, cells).
 FAR_FIELD_BROADCAST_ROWS = 200_000
 
+#: Cabs that a tile of the k-nearest join holds on average, and the most points that a task should get at once on average.
+TILE_CABS, TILE_POINTS = 200, 20_000
+
+#: More than any distance on Earth, in millimetres.
+MAX_MM = 1 << 60
+
 
 def _cab_side(cabs: DataFrame, extra: list) -> DataFrame:
     x, y, z = ecef("lat", "lon")
@@ -125,19 +142,87 @@ def knn_join(probes: DataFrame, cabs: DataFrame, k: int | Column, key: list,
     """
     cab_extra = cab_extra or []
     if isinstance(k, int) and not join_keys and pair_filter is None and not probe_extra:
-        # points are few bytes but much work: adaptive execution would merge them into one task
-        tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        found = _widening_search(probes.select("lat", "lon").distinct().repartition(tasks), cabs, k, ["lat", "lon"], cab_extra, [], None,
-                                 first_cell_m, approximate, [], global_pair_budget)
-        # one row per point, so that a point with very many probes can be split by the join
-        lists = found.groupBy("lat", "lon").agg(F.collect_list(F.struct(
-            "rank", "cab_id", "cab_lat", "cab_lon", *cab_extra, "dist_mm")).alias("_near"))
-        return probes.select(*key, F.col("lat").alias("_lat"), F.col("lon").alias("_lon")).join(
-            lists.withColumnsRenamed({"lat": "_lat", "lon": "_lon"}), ["_lat", "_lon"]).select(*key, F.inline("_near"))
+        lists = _tile_search(probes.select("lat", "lon").distinct(), cabs, k, cab_extra, first_cell_m, approximate, global_pair_budget)
+        return probes.select(*key, F.col("lat").alias("_plat"), F.col("lon").alias("_plon")).join(
+            lists, ["_plat", "_plon"]).select(*key, F.inline("_near"))
     return _widening_search(probes, cabs, k, key, cab_extra, join_keys or [], pair_filter, first_cell_m, approximate,
                             probe_extra or [], global_pair_budget)
 
 
+def _tile_lists(k: int, reach_mm: int | None, columns: list, kind: pa.DataType):
+    """A function that lists the ``k`` nearest cabs of the points of one tile, from the cabs in and around it.
+
+    Points with fewer cabs, or with their last one farther than ``reach_mm``, get no row.
+    """
+    def search(points: pa.Table, cabs: pa.Table) -> pa.Table:
+        order = pc.rank(cabs["cab_id"], tiebreaker="first").to_numpy() if len(cabs) else []
+        index, dist = nearest_lists(points["_plat"].to_numpy(), points["_plon"].to_numpy(), cabs["cab_lat"].to_numpy(),
+                                    cabs["cab_lon"].to_numpy(), order, k)
+        done = index[:, 0] >= 0
+        if reach_mm is not None:
+            done = (index[:, -1] >= 0) & (dist[:, -1] < reach_mm)
+        index, dist = index[done], dist[done]
+        listed = index >= 0
+        rank = np.broadcast_to(np.arange(1, k + 1, dtype=np.int32), index.shape)[listed]
+        found = cabs.select(columns).take(pa.array(index[listed])).combine_chunks()
+        near = [pa.array(rank), *(found[name].combine_chunks() for name in columns), pa.array(dist[listed])]
+        near = pa.StructArray.from_arrays([v.combine_chunks() if isinstance(v, pa.ChunkedArray) else v for v in near],
+                                          fields=list(kind.value_type))
+        ends = np.concatenate(([0], np.cumsum(listed.sum(axis=1)))).astype(np.int32)
+        points = points.select(["_plat", "_plon"]).filter(pa.array(done))
+        return points.append_column(pa.field("_near", kind), pa.ListArray.from_arrays(pa.array(ends), near, type=kind))
+    return search
+
+
+def _tile_search(points: DataFrame, cabs: DataFrame, k: int, cab_extra: list, first_cell_m: float | None, approximate: bool,
+                 global_pair_budget: int) -> DataFrame:
+    """The ``k`` nearest cabs of distinct points: one row per point, with the list ``_near``.
+
+    The map is cut into tiles that hold about ``TILE_CABS`` cabs each.  A tile's
+    points meet the cabs in and around it in one task, so only finished lists
+    leave it, never the pairs compared.
+    """
+    spark = points.sparkSession
+    cab_side = cut_lineage(_cab_side(cabs, cab_extra))
+    n_cabs = cab_side.count()
+    remaining = cut_lineage(_probe_side(points, [], []))
+    left = remaining.count()
+    size = first_cell_m or start_cell_m(cab_side.select(F.col("cab_lat").alias("lat"), F.col("cab_lon").alias("lon")), TILE_CABS) / 2
+    columns = ["cab_id", "cab_lat", "cab_lon", *cab_extra]
+    near = T.ArrayType(T.StructType([T.StructField("rank", T.IntegerType()), *(cab_side.schema[c] for c in columns),
+                                     T.StructField("dist_mm", T.LongType())]))
+    schema = T.StructType([*(remaining.schema[c] for c in ("_plat", "_plon")), T.StructField("_near", near)])
+    out = []
+    while left and n_cabs:
+        final = size >= MAX_CHORD_M
+        # a tile with very many points is dealt over several tasks
+        parts = max(1, math.ceil(left * TILE_CABS / max(n_cabs, TILE_CABS) / TILE_POINTS))
+        tile = cell_key(F.col("_px"), F.col("_py"), F.col("_pz"), size)
+        probes = remaining.withColumn("_cell", tile).withColumn("_part", F.pmod(F.hash("_plat", "_plon"), F.lit(parts)))
+        around = cab_side.withColumn("_cell", F.explode(neighbour_keys(F.col("_cx"), F.col("_cy"), F.col("_cz"), size)))
+        around = around.join(probes.select("_cell", "_part").distinct(), "_cell").select(
+            F.col("_cell").alias("_tile"), F.col("_part").alias("_to"), *columns)
+        reach_mm = None if final else MAX_MM if approximate else int(size * 1000.0) - 1
+        found = cut_lineage(probes.select("_cell", "_part", "_plat", "_plon").groupBy("_cell", "_part").cogroup(
+            around.groupBy("_tile", "_to")).applyInArrow(_tile_lists(k, reach_mm, columns, to_arrow_type(near)), schema))
+        out.append(found)
+        if final:
+            break
+        remaining = cut_lineage(remaining.join(found, ["_plat", "_plon"], "left_anti"))
+        left = remaining.count()
+        size = min(size * LEVEL_FACTOR, MAX_CHORD_M)
+        if left * n_cabs <= global_pair_budget:
+            size = MAX_CHORD_M
+        elif size >= FAR_FIELD_M:
+            far = _far_field(remaining.withColumns({"_lat": F.col("_plat"), "_lon": F.col("_plon")}), cab_side, k, ["_lat", "_lon"],
+                             cab_extra)
+            if far is not None:
+                out.append(far.groupBy(F.col("_lat").alias("_plat"), F.col("_lon").alias("_plon")).agg(
+                    F.collect_list(F.struct("rank", *columns, "dist_mm")).alias("_near")))
+                break
+    return reduce(DataFrame.unionByName, out) if out else spark.createDataFrame([], schema)
+
+
 def _widening_search(probes: DataFrame, cabs: DataFrame, k: int | Column, key: list, cab_extra: list, join_keys: list,
                      pair_filter: Column | None, first_cell_m: float | None, approximate: bool, probe_extra: list,
                      global_pair_budget: int) -> DataFrame:

@@ -15,7 +15,7 @@ from curbside.functions.geo import point
 from curbside.functions.lineage import cut_lineage
 from curbside.operators import spatial
 from curbside.operators.fleet import retire_booked as retire
-from curbside.operators.matching import assign_in_order
+from curbside.operators.matching import assign_in_order, without_taken
 from curbside.plans.common import REQUEST_KEY, fleet, requests
 from curbside.sources.messages import with_arrival_seq
 
@@ -32,7 +32,8 @@ def _ordered_requests(spark: SparkSession, root: str) -> DataFrame:
 def _assign(reqs: DataFrame, cabs: DataFrame, ks: tuple) -> DataFrame:
     """Won cab per (k, request) for every list length in ``ks``."""
     kmax = max(ks)
-    cand = spatial.knn_join(reqs, cabs, kmax, REQUEST_KEY + ["seq"])
+    # the same for every list length, so done once, before the lists are repeated per length
+    cand = cut_lineage(without_taken(spatial.knn_join(reqs, cabs, kmax, ["seq"])))
     scoped = (cand.crossJoin(F.broadcast(reqs.sparkSession.createDataFrame([(k,) for k in ks], "k int")))
               .where(F.col("rank") <= F.col("k")))
     return assign_in_order(scoped, ["k"])

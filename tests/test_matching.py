@@ -62,3 +62,11 @@ def test_later_rounds_read_fewer_rows(spark, monkeypatch):
             taken.add(cab)
     assert {r.seq: (r.cab_id, r["rank"]) for r in found.collect()} == want
     assert all(later < earlier for earlier, later in zip(read, read[1:]))
+
+
+def test_cabs_surely_taken_leave_the_lists(spark):
+    # 50 riders like the same cab best and list another one second: only the first rider can get the first cab
+    lists = [(i, rank, cab, rank) for i in range(50) for rank, cab in ((1, "a"), (2, "b"))]
+    left = matching.without_taken(spark.createDataFrame(lists, "seq long, rank int, cab_id string, dist_mm long"))
+    assert sorted((r.seq, r.cab_id) for r in left.collect() if r.cab_id == "a") == [(0, "a")]
+    assert {r.seq: r.cab_id for r in matching.assign_in_order(left).collect()} == {0: "a", 1: "b"}
