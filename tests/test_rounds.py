@@ -60,3 +60,22 @@ def test_requests_are_compared_with_the_cabs_near_them_only(monkeypatch):
     played = play_stretch(pd.concat([rows, wanted]).assign(dropoff_lat=np.nan, dropoff_lon=np.nan))
     assert played["dist_mm"].notna().sum() == asked
     assert sum(found.size for found in compared) < 200 * asked
+
+
+def test_a_crowded_place_does_not_make_the_whole_fleet_sorted_anew(monkeypatch):
+    # Made-up city of 5,000 free cabs; every other one of 1,000 requests comes from the same station.
+    rnd = np.random.default_rng(2)
+    n, asked = 5_000, 1_000
+    rows = pd.DataFrame({"stretch": 0, "kind": FLEET, "batch_id": 0, "ts": 0, "part": 0, "off": range(n), "id": [f"c{i}" for i in range(n)],
+                         "lat": rnd.normal(40.7, 0.05, n), "lon": rnd.normal(-73.9, 0.05, n), "taken": False})
+    station = np.arange(asked) % 2 == 0
+    wanted = pd.DataFrame({"stretch": 0, "kind": REQUEST, "batch_id": 1 + np.arange(asked) // 5, "ts": range(asked), "part": 0,
+                           "off": range(asked), "id": "r", "lat": np.where(station, 40.7, rnd.normal(40.7, 0.05, asked)),
+                           "lon": np.where(station, -73.9, rnd.normal(-73.9, 0.05, asked)), "taken": None})
+    rows = pd.concat([rows, wanted]).assign(dropoff_lat=np.nan, dropoff_lon=np.nan)
+    plain = play_stretch(rows, grid_min_cabs=10 ** 9)
+    sorted_anew = []
+    monkeypatch.setattr(neighbours, "_first_cell_m", lambda *a, size=neighbours._first_cell_m: sorted_anew.append(1) or size(*a))
+    pd.testing.assert_frame_equal(play_stretch(rows), plain)
+    assert plain["cab_id"].notna().sum() == asked + n
+    assert len(sorted_anew) < 15
