@@ -48,3 +48,13 @@ def test_knn_and_radius_match_brute_force(spark):
     assert spatial.nearest_to_point(c, 40.7, -73.95, 3).count() == 3
     assert spatial.within_radius(c, 0.0, 0.0, 1.0).where(F.col("dist_mm") == 0).count() == \
         sum(1 for x in cabs if x[1] == 0.0 and x[2] == 0.0)
+
+
+def test_radius_join_deals_a_crowded_cell_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(spatial, "PART_PAIRS", 50, raising=False)
+    # Made-up points: everybody at one station, and one rider elsewhere.
+    p = spark.createDataFrame([(i, 40.7, -73.9) for i in range(40)] + [(40, 10.0, 10.0)], "pid int, lat double, lon double")
+    c = spark.createDataFrame([(f"c{i}", 40.7, -73.9001) for i in range(20)], "cab_id string, lat double, lon double")
+    pairs = spatial.radius_join(p, c, 400.0, ["pid"]).select("pid", "cab_id", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.pid, r.cab_id) for r in pairs) == sorted((i, f"c{j}") for i in range(40) for j in range(20))
+    assert len({r.task for r in pairs}) > 4
