@@ -72,8 +72,9 @@ def assignment_records(spark: SparkSession, root: str, k: int = 10) -> DataFrame
 
 def retire_booked(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The fleet after the one-round assignment: booked cabs removed."""
-    booked = assign_nearest_frame(spark, root, k).select("cab_id")
-    return retire(fleet(spark, root), booked).select("cab_id", "lat", "lon")
+    cabs = fleet(spark, root)
+    booked = _assign(_ordered_requests(spark, root), cabs, (k,))
+    return retire(cabs, booked).select("cab_id", "lat", "lon")
 
 
 def assign_k_sweep(spark: SparkSession, root: str, ks: tuple = SWEEP_KS) -> DataFrame:

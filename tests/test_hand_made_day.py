@@ -11,7 +11,7 @@ import brute
 import pytest
 from pyspark.sql import functions as F
 
-from curbside.plans import assignment, dispatch, feeds, ingest, legacy, proximity
+from curbside.plans import assignment, common, dispatch, feeds, ingest, legacy, proximity
 from curbside.sources.messages import decode_trip_messages
 from curbside.sources.tables import ASSIGNMENT_DOCS, CAB_DOCS, MAP_REQUESTS, TRIP_FILES, TRIP_MESSAGES
 from curbside.streaming import jobs
@@ -179,3 +179,16 @@ def test_landing_again_leaves_nothing_of_the_run_before(spark, tmp_path):
         spark.createDataFrame([_message("cab-pings", offset, second, _line("a", 40.7))], TRIP_MESSAGES).write.parquet(f"{root}/trip_messages.parquet")
         landed = ingest.ingest_messages(spark, root, str(tmp_path / "out")).collect()
         assert [(r.kafka_offset, r.batch_id, r.id, r.reject_reason) for r in landed] == [(offset, ROUND + second // 2, "a", None)]
+
+
+@pytest.mark.parametrize("job", [assignment.retire_booked])
+def test_each_topic_is_decoded_once(spark, day, monkeypatch, job):
+    """Decoding takes much of the time of jobs over all requests and cabs."""
+    decoded = []
+    for name in ("cab_pings", "ride_requests"):
+        def counted(*args, name=name, decode=getattr(common, name), **kwargs):
+            decoded.append(name)
+            return decode(*args, **kwargs)
+        monkeypatch.setattr(common, name, counted)
+    job(spark, day).collect()
+    assert sorted(decoded) == ["cab_pings", "ride_requests"]
