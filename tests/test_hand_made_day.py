@@ -181,7 +181,7 @@ def test_landing_again_leaves_nothing_of_the_run_before(spark, tmp_path):
         assert [(r.kafka_offset, r.batch_id, r.id, r.reject_reason) for r in landed] == [(offset, ROUND + second // 2, "a", None)]
 
 
-@pytest.mark.parametrize("job", [assignment.retire_booked])
+@pytest.mark.parametrize("job", [proximity.contended_cabs, assignment.retire_booked])
 def test_each_topic_is_decoded_once(spark, day, monkeypatch, job):
     """Decoding takes much of the time of jobs over all requests and cabs."""
     decoded = []
